@@ -1,0 +1,99 @@
+"""Streaming ingestion of the late feed and idempotent merges into stored tables.
+
+Parquet has no ``MERGE``.  A stored table that a stream updates is therefore
+hash-partitioned into a fixed number of buckets by its key; a micro-batch
+rewrites only the buckets it touches, by a dynamic partition overwrite of the
+merged rows.  Every merge here is idempotent (a max, a min, a union of
+distinct rows, or "the state's value wins"), so a micro-batch replayed after
+a restart from the checkpoint leaves the same table: the stream's own
+checkpoint gives at-least-once delivery and the merge makes it exactly-once
+in effect.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
+
+from vaultline.sources.tables import STG_PAYMENT_LATE_SCHEMA, table_path
+
+DEFAULT_BUCKETS = 64
+
+
+def late_feed_stream(spark: SparkSession, base_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The late payment feed as a file stream with its declared schema."""
+    reader = spark.readStream.schema(STG_PAYMENT_LATE_SCHEMA)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(table_path(base_dir, "stg_payment_late"))
+
+
+def bucket_of(keys: list[str], buckets: int) -> Column:
+    """Stable bucket of a key (NULL parts included) in 0 .. buckets-1."""
+    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+
+
+def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
+            return spark.createDataFrame([], schema)
+        raise
+
+
+def merge_into(
+    spark: SparkSession,
+    path: str,
+    updates: DataFrame,
+    keys: list[str],
+    resolve: Callable[[DataFrame], DataFrame],
+    buckets: int = DEFAULT_BUCKETS,
+) -> None:
+    """Merge ``updates`` into the bucketed table at ``path``.
+
+    ``resolve`` receives the touched buckets' stored rows together with the
+    updates (all with a ``bucket`` column) and returns their merged content.
+    The set of touched buckets has at most ``buckets`` rows, so broadcasting
+    it is bounded.
+    """
+    updates = updates.withColumn("bucket", bucket_of(keys, buckets))
+    schema = updates.schema
+    touched = updates.select("bucket").distinct()
+    current = read_or_empty(spark, path, schema).join(F.broadcast(touched), "bucket", "left_semi")
+    # The write replaces files the merge reads, so materialise the merge first.
+    merged = resolve(current.unionByName(updates)).select(*schema.fieldNames()).checkpoint()
+    (
+        merged.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("bucket")
+        .parquet(path)
+    )
+
+
+def keep_max(keys: list[str], order: list[str]) -> Callable[[DataFrame], DataFrame]:
+    """Resolver: per key, the row that is greatest in ``order`` (then in the other columns)."""
+
+    def resolve(rows: DataFrame) -> DataFrame:
+        rest = [c for c in rows.columns if c not in keys and c not in order]
+        best = F.max(F.struct(*[F.col(c) for c in order + rest])).alias("_best")
+        return rows.groupBy(*keys).agg(best).select(*keys, *[F.col(f"_best.{c}").alias(c) for c in order + rest])
+
+    return resolve
+
+
+def newest_wins(keys: list[str], version: str) -> Callable[[DataFrame], DataFrame]:
+    """Resolver: per key, the row with the greatest ``version`` column (a running aggregate)."""
+    return keep_max(keys, [version])
+
+
+def run_available(query_builder, checkpoint: str) -> StreamingQuery:
+    """Start a stream that processes everything available, then stops; wait for it."""
+    query = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    query.awaitTermination()
+    return query
