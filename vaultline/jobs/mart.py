@@ -197,3 +197,107 @@ def report_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
     )
     level = F.when(F.col("_gid") == 0, 0).when(F.col("_gid") == 1, 1).otherwise(2).cast("int")
     return rolled.select(level.alias("level"), "year", "district", "payment_sum")
+
+
+def _flat_sql(every_version: bool) -> str:
+    """Reference SQL of the per-payment rows behind the report."""
+    from vaultline.jobs.history import SAT_PAY_CHANGES_SQL
+    from vaultline.jobs.sqlparts import HASHED_BATCH, hash_key, period_year, valid_period
+
+    versions = (
+        "SELECT pay_pk, \"sum\" FROM hist"
+        if every_version
+        else "SELECT pay_pk, \"sum\" FROM hist QUALIFY row_number() OVER (PARTITION BY pay_pk ORDER BY "
+        "load_date DESC, effective_from DESC, payment_hashdif DESC, pay_doc_type DESC NULLS FIRST) = 1"
+    )
+    return f"""
+WITH q AS (
+  SELECT *, load_date = min(load_date) OVER (PARTITION BY pay_pk) AS first_seen FROM {HASHED_BATCH}
+  WHERE account_key IS NOT NULL AND billing_period_key IS NOT NULL AND user_key IS NOT NULL
+    AND (pay_doc_type_key IS NOT NULL OR pay_doc_num_key IS NOT NULL)),
+link AS (SELECT pay_pk, min(user_pk) FILTER (WHERE first_seen) AS user_pk,
+                any_value(billing_period_key) AS billing_period_key
+         FROM q GROUP BY pay_pk),
+hist AS ({SAT_PAY_CHANGES_SQL}),
+v AS ({versions}),
+m AS (SELECT *, {hash_key('CAST(user_id AS VARCHAR)')} AS user_pk FROM mdm_user
+      WHERE registered_at >= TIMESTAMP '2010-01-01 00:00:00' AND registered_at < TIMESTAMP '2021-01-01 00:00:00')
+SELECT link.pay_pk, m.user_id, link.billing_period_key, {period_year('link.billing_period_key')} AS year,
+       m.legal_type, m.district, m.billing_mode, CAST(year(m.registered_at) AS INTEGER) AS registration_year,
+       m.is_vip, v."sum" AS payment_sum
+FROM link JOIN v USING (pay_pk) JOIN m USING (user_pk)
+WHERE coalesce({valid_period('link.billing_period_key')}, false)
+"""
+
+
+def _report_sql(flat: str) -> str:
+    return f"""
+SELECT year, legal_type, district, billing_mode, registration_year, is_vip,
+       CAST(sum(payment_sum) AS DECIMAL(28,2)) AS payment_sum
+FROM ({flat}) f GROUP BY ALL
+"""
+
+
+def _dimension_sql(column: str, key: str, report: str) -> str:
+    return f"""
+SELECT CAST(row_number() OVER (ORDER BY {column} ASC NULLS LAST) AS BIGINT) AS id, {column} AS {key}
+FROM (SELECT DISTINCT {column} FROM ({report}) r) d
+"""
+
+
+DENORMALIZE_PAYMENTS_SQL = _flat_sql(every_version=False)
+PAYMENT_REPORT_SQL = _report_sql(DENORMALIZE_PAYMENTS_SQL)
+PAYMENT_REPORT_EVERY_VERSION_SQL = _report_sql(_flat_sql(every_version=True))
+DIM_BILLING_YEAR_SQL = _dimension_sql("year", "billing_year_key", PAYMENT_REPORT_SQL)
+DIM_LEGAL_TYPE_SQL = _dimension_sql("legal_type", "legal_type_key", PAYMENT_REPORT_SQL)
+DIM_DISTRICT_SQL = _dimension_sql("district", "district_key", PAYMENT_REPORT_SQL)
+DIM_BILLING_MODE_SQL = _dimension_sql("billing_mode", "billing_mode_key", PAYMENT_REPORT_SQL)
+DIM_REGISTRATION_YEAR_SQL = _dimension_sql("registration_year", "registration_year_key", PAYMENT_REPORT_SQL)
+
+
+def _fact_sql(equal: str) -> str:
+    joins = "\n".join(
+        f"JOIN ({_dimension_sql(column, f'{name}_key', PAYMENT_REPORT_SQL)}) d_{name} "
+        f"ON r.{column} {equal} d_{name}.{name}_key"
+        for name, column in mart.DIMENSIONS.items()
+    )
+    ids = ", ".join(f"d_{name}.id AS {name}_id" for name in mart.DIMENSIONS)
+    return f"SELECT {ids}, r.is_vip, r.payment_sum FROM ({PAYMENT_REPORT_SQL}) r\n{joins}"
+
+
+BUILD_FACT_SQL = _fact_sql("IS NOT DISTINCT FROM")
+BUILD_FACT_LITERAL_SQL = _fact_sql("=")
+
+BUILD_PAYMENT_MART_SQL = f"""
+SELECT r.year, r.legal_type, r.district, r.billing_mode, r.registration_year, r.is_vip,
+       {", ".join(f"d_{name}.id AS {name}_id" for name in mart.DIMENSIONS)}, r.payment_sum
+FROM ({PAYMENT_REPORT_SQL}) r
+""" + "\n".join(
+    f"JOIN ({_dimension_sql(column, f'{name}_key', PAYMENT_REPORT_SQL)}) d_{name} "
+    f"ON r.{column} IS NOT DISTINCT FROM d_{name}.{name}_key"
+    for name, column in mart.DIMENSIONS.items()
+)
+
+DIMENSION_DELTA_LITERAL_SQL = f"""
+SELECT DISTINCT district AS district_key FROM ({PAYMENT_REPORT_SQL}) r
+WHERE NOT EXISTS (SELECT 1 FROM ({PAYMENT_REPORT_SQL}) s WHERE s.year <= 2016 AND s.district = r.district)
+"""
+
+ASSIGN_SURROGATE_KEYS_SQL = f"""
+WITH r AS ({PAYMENT_REPORT_SQL}),
+first AS (SELECT CAST(row_number() OVER (ORDER BY district ASC NULLS LAST) AS BIGINT) AS id, district
+          FROM (SELECT DISTINCT district FROM r WHERE year <= 2016) d),
+second AS (SELECT (SELECT coalesce(max(id), 0) FROM first)
+                  + CAST(row_number() OVER (ORDER BY district ASC NULLS LAST) AS BIGINT) AS id, district
+           FROM (SELECT DISTINCT district FROM r
+                 WHERE district NOT IN (SELECT district FROM first WHERE district IS NOT NULL)
+                   AND NOT (district IS NULL AND EXISTS (SELECT 1 FROM first WHERE district IS NULL))) d)
+SELECT id, district AS district_key FROM first UNION ALL SELECT id, district FROM second
+"""
+
+REPORT_ROLLUP_SQL = f"""
+SELECT CAST(CASE grouping(year, district) WHEN 0 THEN 0 WHEN 1 THEN 1 ELSE 2 END AS INTEGER) AS level,
+       year, district, CAST(sum(payment_sum) AS DECIMAL(38,2)) AS payment_sum
+FROM ({PAYMENT_REPORT_SQL}) r
+GROUP BY ROLLUP (year, district)
+"""

@@ -224,11 +224,9 @@ GROUP BY 1 HAVING count(DISTINCT user_id) >= 2
 """
 
 
-def canonical_text(values: pd.Series) -> pd.Series:
+def canonical_form(value: str | None) -> str | None:
     """Composed Unicode form, trimmed of spaces, lower-cased with full case rules."""
-    return values.map(
-        lambda v: None if v is None else unicodedata.normalize("NFC", v).strip(" ").lower()
-    )
+    return None if value is None else unicodedata.normalize("NFC", value).strip(" ").lower()
 
 
 def district_name_variants(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -237,7 +235,14 @@ def district_name_variants(spark: SparkSession, base_dir: str) -> DataFrame:
     Spellings are counted in Spark first; only the distinct spellings (a
     handful of values) pass through the vectorised canonicalisation.
     """
-    canon = F.pandas_udf(canonical_text, "string")
+
+    # Defined here so that it is shipped to the Python workers by value.
+    def canonical(values: pd.Series) -> pd.Series:
+        return values.map(
+            lambda v: None if v is None else unicodedata.normalize("NFC", v).strip(" ").lower()
+        )
+
+    canon = F.pandas_udf(canonical, "string")
     spellings = (
         common.master(spark, base_dir)
         .filter(F.col("district").isNotNull())
