@@ -20,17 +20,18 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from vaultline.sources.tables import STG_PAYMENT_LATE_SCHEMA, table_path
+from vaultline.sources.tables import STG_PAYMENT_LATE_SCHEMA
 
 DEFAULT_BUCKETS = 64
 
 
 def late_feed_stream(spark: SparkSession, base_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The late payment feed as a file stream with its declared schema."""
-    reader = spark.readStream.schema(STG_PAYMENT_LATE_SCHEMA)
+    # A file stream watches a folder; the name filter picks the feed's files in it.
+    reader = spark.readStream.schema(STG_PAYMENT_LATE_SCHEMA).option("pathGlobFilter", "stg_payment_late*.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(table_path(base_dir, "stg_payment_late"))
+    return reader.parquet(base_dir)
 
 
 def bucket_of(keys: list[str], buckets: int) -> Column:
