@@ -171,7 +171,7 @@ def report_change_after_late_reload(spark: SparkSession, base_dir: str, year: in
     pw.backfill(common.staging(spark, base_dir), *common.PAYMENT_YEARS)
     master = checked_master(spark, base_dir)
     before = warehouse_report(pw, master).checkpoint()
-    pw.load_year(with_late_rows(spark, base_dir), year)
+    pw.load_year(with_late_rows(spark, base_dir), year, report=False)
     after = warehouse_report(pw, master)
     b = before.withColumnRenamed("payment_sum", "before_sum")
     a = after.withColumnRenamed("payment_sum", "after_sum")

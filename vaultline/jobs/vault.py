@@ -132,7 +132,7 @@ def load_payment_vault_v1(spark: SparkSession, base_dir: str) -> DataFrame:
     pw = PaymentWarehouse(spark, common.work_root(spark, "vault-v1"), final=False)
     staged = common.staging(spark, base_dir)
     for y in range(ALL_YEARS[0], ALL_YEARS[1] + 1):
-        pw.load_year(staged, y)
+        pw.load_year(staged, y, report=False)
     return counts_frame(spark, pw.counts())
 
 
@@ -153,7 +153,7 @@ def reload_year_with_late_rows(spark: SparkSession, base_dir: str, year: int = 2
     """Re-run ``year`` with late and corrected payments on a fully loaded warehouse; row counts after."""
     pw = PaymentWarehouse(spark, common.work_root(spark, "reload"))
     pw.backfill(common.staging(spark, base_dir), *ALL_YEARS)
-    pw.load_year(with_late_rows(spark, base_dir), year)
+    pw.load_year(with_late_rows(spark, base_dir), year, report=False)
     return counts_frame(spark, pw.counts())
 
 
@@ -174,7 +174,7 @@ def backfill_matches_yearly(spark: SparkSession, base_dir: str) -> DataFrame:
     staged = common.staging(spark, base_dir)
     yearly = PaymentWarehouse(spark, common.work_root(spark, "yearly"))
     for y in range(ALL_YEARS[0], ALL_YEARS[1] + 1):
-        yearly.load_year(staged, y)
+        yearly.load_year(staged, y, report=False)
     backfill = PaymentWarehouse(spark, common.work_root(spark, "one-pass"))
     backfill.backfill(staged, *ALL_YEARS)
     rows = []

@@ -108,26 +108,29 @@ class PaymentWarehouse:
         return sorted(y for y, e in self.run_states().items() if e == "started")
 
     # ------------------------------------------------------------- operations
-    def load_year(self, staging: DataFrame, year: int) -> dict[str, int]:
+    def load_year(self, staging: DataFrame, year: int, report: bool = True) -> dict[str, int]:
         """One scheduled yearly run; returns rows gained per table (stores: rows held for the year)."""
-        return self.load_years(staging, [year], yearly_stamp=True)
+        return self.load_years(staging, [year], yearly_stamp=True, report=report)
 
-    def backfill(self, staging: DataFrame, first_year: int, last_year: int) -> dict[str, int]:
+    def backfill(
+        self, staging: DataFrame, first_year: int, last_year: int, report: bool = False
+    ) -> dict[str, int]:
         """Load many years in one job, as yearly runs in ascending order would."""
-        return self.load_years(staging, list(range(first_year, last_year + 1)))
+        return self.load_years(staging, list(range(first_year, last_year + 1)), report=report)
 
     def resume(self, staging: DataFrame) -> list[int]:
         """Re-run every year whose last run started but never finished, in year order."""
         years = self.incomplete_years()
         for y in years:
-            self.load_year(staging, y)
+            self.load_year(staging, y, report=False)
         return years
 
     def load_years(
-        self, staging: DataFrame, years: list[int], yearly_stamp: bool = False
+        self, staging: DataFrame, years: list[int], yearly_stamp: bool = False, report: bool = True
     ) -> dict[str, int]:
+        """Load ``years``; with ``report``, return rows gained per table (stores: rows held)."""
         years = sorted(set(int(y) for y in years))
-        before = self.counts([t for t in self.tables if t not in (ODS, HASHED)])
+        before = self.counts([t for t in self.tables if t not in (ODS, HASHED)]) if report else {}
         for y in years:
             self.log_run(y, "started")
 
@@ -162,6 +165,8 @@ class PaymentWarehouse:
 
         for y in years:
             self.log_run(y, "finished")
+        if not report:
+            return {}
 
         after = self.counts(list(before))
         gained = {t: after[t] - before[t] for t in before}
