@@ -18,8 +18,6 @@ Hashes
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -43,9 +41,8 @@ def number_key(c: Column | str) -> Column:
 
 def _encode(part: Column) -> Column:
     text = part.cast("string")
-    return F.when(text.isNull(), F.lit("~")).otherwise(
-        F.concat(F.length(text).cast("string"), F.lit(":"), text)
-    )
+    # concat is NULL when the part is NULL, which then becomes the '~' marker.
+    return F.coalesce(F.concat(F.length(text).cast("string"), F.lit(":"), text), F.lit("~"))
 
 
 def _fingerprint(parts: list[Column]) -> Column:
@@ -55,7 +52,7 @@ def _fingerprint(parts: list[Column]) -> Column:
 def hash_key(*cols: Column | str) -> Column:
     """Deterministic hub or link key; NULL when every part is NULL."""
     parts = [_col(c) for c in cols]
-    all_null = reduce(lambda a, b: a & b, [p.isNull() for p in parts])
+    all_null = F.coalesce(*[p.cast("string") for p in parts]).isNull() if len(parts) > 1 else parts[0].isNull()
     return F.when(all_null, F.lit(None).cast("string")).otherwise(_fingerprint(parts))
 
 

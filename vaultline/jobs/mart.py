@@ -23,7 +23,12 @@ def vault_payments(spark: SparkSession, base_dir: str, every_version: bool = Fal
     By default each payment carries its current version; ``every_version``
     carries one row per history row, as the original report joined them.
     """
+    # The hashed batch feeds four vault tables; hash it once.
+    columns = {"user_key", "billing_period_key", "account_key", "pay_doc_type_key", "pay_doc_num_key"}
+    columns |= {c for spec in (model.LINK_ACCOUNT_PAY, model.SAT_PAY) for c in spec.columns}
+    columns |= {"user_pk", "billing_period_pk", "record_source"}
     batch = common.loaded_batch(spark, base_dir)
+    batch = batch.select(*[c for c in batch.columns if c in columns]).checkpoint()
     history = satellite_changes(batch, model.SAT_PAY)
     versions = history if every_version else latest_versions(history, model.SAT_PAY, ties=False)
     return mart.payments_with_period(

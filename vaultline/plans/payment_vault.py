@@ -91,9 +91,12 @@ class PaymentWarehouse:
         return {t: self.wh.count(t, self.schema(t)) for t in (tables or self.tables)}
 
     # ---------------------------------------------------------------- run log
-    def log_run(self, year: int, event: str) -> None:
-        row = [(int(year), event, time.time_ns())]
-        self.wh.append(RUN_LOG, self.spark.createDataFrame(row, RUN_LOG_SCHEMA))
+    def log_run(self, years: int | list[int], event: str) -> None:
+        """Record that the runs of ``years`` started or finished (one small append)."""
+        years = [years] if isinstance(years, int) else years
+        seq = time.time_ns()
+        rows = [(int(y), event, seq) for y in years]
+        self.wh.append(RUN_LOG, self.spark.createDataFrame(rows, RUN_LOG_SCHEMA).coalesce(1))
 
     def run_states(self) -> dict[int, str]:
         """Last logged event per run year ('started' or 'finished'); the log is tiny."""
@@ -131,8 +134,9 @@ class PaymentWarehouse:
         """Load ``years``; with ``report``, return rows gained per table (stores: rows held)."""
         years = sorted(set(int(y) for y in years))
         before = self.counts([t for t in self.tables if t not in (ODS, HASHED)]) if report else {}
-        for y in years:
-            self.log_run(y, "started")
+        self.log_run(years, "started")
+        states = self.run_states()
+        last_year = max(y for y in states)
 
         # 1. operational store: the years' slices of staging, as delivered.
         ods = with_year(select_years(staging, "pay_date", years[0], years[-1]), "pay_date", "period_year")
@@ -158,13 +162,12 @@ class PaymentWarehouse:
         # 4. satellites.
         for spec in self.satellites:
             if self.final:
-                self._rebuild_satellite(spec, years[0])
+                self._rebuild_satellite(spec, years[0], last_year)
             else:
                 for y in years:
                     self._append_literal(spec, y)
 
-        for y in years:
-            self.log_run(y, "finished")
+        self.log_run(years, "finished")
         if not report:
             return {}
 
@@ -175,7 +178,7 @@ class PaymentWarehouse:
         }
         return {t: (held[t] if t in held else gained[t]) for t in self.tables}
 
-    def _rebuild_satellite(self, spec: SatelliteSpec, from_year: int) -> None:
+    def _rebuild_satellite(self, spec: SatelliteSpec, from_year: int, last_year: int) -> None:
         """Recompute a satellite's slices from ``from_year`` to the newest loaded year.
 
         A reload of an old year can change every later version, so all later
@@ -186,8 +189,7 @@ class PaymentWarehouse:
         later = hashed.filter(F.col("period_year") >= from_year).drop("period_year")
         prior = self.vault_table_before(spec.name, from_year)
         rows = satellite_changes(later, spec, prior)
-        last = max([from_year] + self.loaded_years() + self.incomplete_years())
-        years = list(range(from_year, last + 1))
+        years = list(range(from_year, max(from_year, last_year) + 1))
         self.wh.replace_slices(spec.name, _with_load_year(rows), "load_year", years)
 
     def vault_table_before(self, table: str, year: int) -> DataFrame:

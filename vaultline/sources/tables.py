@@ -80,7 +80,23 @@ def read_declared(spark: SparkSession, path: str, schema: T.StructType, check: b
             raise SchemaMismatch(
                 f"{path}: expected {schema.simpleString()}, found {found.simpleString()}"
             )
-    return spark.read.schema(schema).parquet(path)
+    return spread(spark.read.schema(schema).parquet(path))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input that arrives in fewer partitions than the cluster has cores.
+
+    One unsplittable file (a single Parquet row group) is scanned by one task,
+    and all work up to the first shuffle, hashing included, would run in it.
+    Hash-partitioning on every column spreads the rows evenly (exact repeats
+    stay together, no hot key can form) without the sort a round-robin
+    repartition needs.  Inputs of many files already have enough partitions
+    and are left as they are, so at scale this is a no-op.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores, *[df[c] for c in df.columns])
+    return df
 
 
 def read_input(spark: SparkSession, base_dir: str, name: str, check: bool = True) -> DataFrame:
