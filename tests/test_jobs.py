@@ -1,4 +1,4 @@
-"""Each job against its DuckDB reference SQL over the same tables."""
+"""Each job against the DuckDB SQL that states what it returns, over the same tables."""
 
 import decimal
 
@@ -63,19 +63,19 @@ def _expected(base_dir, sql):
 
 
 @pytest.mark.parametrize("name", sorted(CHECKED))
-def test_job_matches_reference_sql_on_small_tables(spark, small, name):
+def test_job_matches_its_sql_on_small_tables(spark, small, name):
     job, sql = CHECKED[name]
     assert _norm(job(spark, small).collect()) == _norm(_expected(small, sql))
 
 
 @pytest.mark.parametrize("name", ["hash_keys", "sat_pay_changes", "validate_staging_payments", "late_rows_by_year"])
-def test_job_matches_reference_sql_on_odd_tables(spark, odd, name):
+def test_job_matches_its_sql_on_odd_tables(spark, odd, name):
     job, sql = CHECKED[name]
     assert _norm(job(spark, odd).collect()) == _norm(_expected(odd, sql))
 
 
 @pytest.mark.parametrize("name", sorted(MART))
-def test_mart_matches_reference_sql(spark, small, name):
+def test_mart_matches_its_sql(spark, small, name):
     job, sql = MART[name]
     assert _norm(job(spark, small).collect()) == _norm(_expected(small, sql))
 

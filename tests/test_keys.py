@@ -37,6 +37,7 @@ def test_hash_is_md5_of_length_prefixed_parts(spark):
 
 
 def test_phone_spellings_have_different_fingerprints(spark):
+    # Made-up phone numbers in the two spellings staging uses.
     diffs = _one(spark, hash_diff("a"), [("555-123-4567", None), ("5551234567", None)])
     assert diffs[0] != diffs[1]
 

@@ -205,7 +205,7 @@ def report_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _flat_sql(every_version: bool) -> str:
-    """Reference SQL of the per-payment rows behind the report."""
+    """DuckDB SQL of the per-payment rows behind the report."""
     from vaultline.jobs.history import SAT_PAY_CHANGES_SQL
     from vaultline.jobs.sqlparts import HASHED_BATCH, hash_key, period_year, valid_period
 

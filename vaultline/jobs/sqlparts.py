@@ -1,7 +1,7 @@
-"""SQL fragments for the DuckDB reference queries that test the jobs.
+"""SQL fragments for the DuckDB queries that state what the jobs return.
 
 They state the key and hash rules of ``vaultline.functions.keys`` in plain
-SQL, so a reference query can be checked against the Spark job over the same
+SQL, so each job can be checked against a DuckDB query over the same
 tables.  ``||`` is used wherever a part can be NULL, which behaves the same
 in both engines.
 """

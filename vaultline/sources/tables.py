@@ -93,8 +93,13 @@ def spread(df: DataFrame) -> DataFrame:
     repartition needs.  Inputs of many files already have enough partitions
     and are left as they are, so at scale this is a no-op.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without access to the underlying RDDs keep the input as it is.
+        return df
+    if partitions < cores:
         return df.repartition(cores, *[df[c] for c in df.columns])
     return df
 
