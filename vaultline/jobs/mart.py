@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from vaultline.jobs import common
 from vaultline.operators import mart
@@ -178,14 +177,15 @@ def report_change_after_late_reload(spark: SparkSession, base_dir: str, year: in
     before = warehouse_report(pw, master).checkpoint()
     pw.load_year(with_late_rows(spark, base_dir), year, report=False)
     after = warehouse_report(pw, master)
-    b = before.withColumnRenamed("payment_sum", "before_sum")
-    a = after.withColumnRenamed("payment_sum", "after_sum")
+    # Both reports share lineage, so each side's columns get their own names.
+    b = before.select(*[F.col(c).alias(f"b_{c}") for c in mart.REPORT_GROUP], F.col("payment_sum").alias("before_sum"))
+    a = after.select(*[F.col(c).alias(f"a_{c}") for c in mart.REPORT_GROUP], F.col("payment_sum").alias("after_sum"))
     cond = None
     for c in mart.REPORT_GROUP:
-        eq = b[c].eqNullSafe(a[c])
+        eq = F.col(f"b_{c}").eqNullSafe(F.col(f"a_{c}"))
         cond = eq if cond is None else cond & eq
     joined = b.join(a, cond, "full_outer").select(
-        *[F.coalesce(b[c], a[c]).alias(c) for c in mart.REPORT_GROUP], "before_sum", "after_sum"
+        *[F.coalesce(F.col(f"b_{c}"), F.col(f"a_{c}")).alias(c) for c in mart.REPORT_GROUP], "before_sum", "after_sum"
     )
     change = (F.coalesce(F.col("after_sum"), F.lit(0)) - F.coalesce(F.col("before_sum"), F.lit(0))).cast(
         "decimal(29,2)"

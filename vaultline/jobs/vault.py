@@ -77,10 +77,6 @@ def hub_account_delta(spark: SparkSession, base_dir: str, year: int = 2017) -> D
     return yearly_hub_delta(spark, base_dir, model.HUB_ACCOUNT, year)
 
 
-def _key_columns(spec: HubSpec | LinkSpec) -> list[str]:
-    return [spec.pk]
-
-
 def vault_row_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows and distinct keys of each hub and link after loading every payment year."""
     batch = common.loaded_batch(spark, base_dir)
@@ -89,7 +85,7 @@ def vault_row_counts(spark: SparkSession, base_dir: str) -> DataFrame:
         rows = hub_rows(batch, spec) if isinstance(spec, HubSpec) else link_rows(batch, spec)
         parts.append(
             rows.agg(
-                F.count(F.lit(1)).alias("rows"), F.count_distinct(*_key_columns(spec)).alias("keys")
+                F.count(F.lit(1)).alias("rows"), F.count_distinct(spec.pk).alias("keys")
             ).select(F.lit(spec.name).alias("table_name"), "rows", "keys")
         )
     out = parts[0]
@@ -274,3 +270,27 @@ SELECT *, CASE WHEN user_id IS NULL THEN NULL ELSE
 FROM mdm_user
 WHERE registered_at >= TIMESTAMP '2010-01-01 00:00:00' AND registered_at < TIMESTAMP '2021-01-01 00:00:00'
 """
+
+
+def _count_sql(name: str, pk: str, where: str) -> str:
+    return (
+        f"SELECT '{name}' AS table_name, count(DISTINCT {pk}) AS rows, count(DISTINCT {pk}) AS keys "
+        f"FROM {HASHED_BATCH} WHERE {where}"
+    )
+
+
+_PAYMENT_LINK = (
+    "account_key IS NOT NULL AND billing_period_key IS NOT NULL "
+    "AND (pay_doc_type_key IS NOT NULL OR pay_doc_num_key IS NOT NULL)"
+)
+
+VAULT_ROW_COUNTS_SQL = "\nUNION ALL\n".join(
+    [
+        _count_sql("hub_user", "user_pk", "user_key IS NOT NULL"),
+        _count_sql("hub_account", "account_pk", "account_key IS NOT NULL"),
+        _count_sql("hub_billing_period", "billing_period_pk", "billing_period_key IS NOT NULL"),
+        _count_sql("link_user_account", "user_account_pk", "user_key IS NOT NULL AND account_key IS NOT NULL"),
+        _count_sql("link_account_billing_payment", "pay_pk", _PAYMENT_LINK),
+        _count_sql("link_account_pay", "pay_pk", _PAYMENT_LINK + " AND user_key IS NOT NULL"),
+    ]
+)

@@ -147,15 +147,6 @@ def payment_report(payments: DataFrame, master: DataFrame) -> DataFrame:
     return report.orderBy(*[F.col(c).asc_nulls_last() for c in REPORT_GROUP])
 
 
-def report_from_flat(flat: DataFrame) -> DataFrame:
-    """The report computed from per-payment rows (same result as ``payment_report``)."""
-    return (
-        flat.groupBy(*REPORT_GROUP)
-        .agg(F.sum("payment_sum").cast("decimal(28,2)").alias("payment_sum"))
-        .orderBy(*[F.col(c).asc_nulls_last() for c in REPORT_GROUP])
-    )
-
-
 def dimension_members(report: DataFrame, column: str, key_name: str) -> DataFrame:
     """Distinct values of one report column, NULL included, named ``key_name``."""
     return report.select(F.col(column).alias(key_name)).distinct()

@@ -88,11 +88,6 @@ def keep_max(keys: list[str], order: list[str]) -> Callable[[DataFrame], DataFra
     return resolve
 
 
-def newest_wins(keys: list[str], version: str) -> Callable[[DataFrame], DataFrame]:
-    """Resolver: per key, the row with the greatest ``version`` column (a running aggregate)."""
-    return keep_max(keys, [version])
-
-
 def run_available(query_builder, checkpoint: str) -> StreamingQuery:
     """Start a stream that processes everything available, then stops; wait for it."""
     query = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
