@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vaultline.operators import mart
+from vaultline.plans.layers import run_layer
 from vaultline.sources.storage import Warehouse
 
 REPORT = "payment_report"
@@ -88,8 +89,7 @@ class MartStore:
     def publish(self, report: DataFrame, run_year: int = 2020) -> None:
         self.write_report(report, run_year)
         stored_report = self.read_report(run_year)
-        for name in mart.DIMENSIONS:
-            self.publish_dimension(name, stored_report)
+        run_layer([lambda n=n: self.publish_dimension(n, stored_report) for n in mart.DIMENSIONS])
         dims = {name: self.read_dimension(name) for name in mart.DIMENSIONS}
         self.wh.overwrite(FACT, mart.build_fact(stored_report, dims, null_safe=True))
 

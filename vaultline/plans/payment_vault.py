@@ -29,6 +29,7 @@ from vaultline.operators.satellites import SatelliteSpec, satellite_changes, sat
 from vaultline.operators.staging import HASHED_COLUMNS, hash_payment_batch
 from vaultline.operators.vault import hub_delta, link_delta
 from vaultline.plans import model
+from vaultline.plans.layers import run_layer
 from vaultline.sources.storage import Warehouse
 from vaultline.sources.tables import PAYMENT_COLUMNS
 
@@ -88,7 +89,9 @@ class PaymentWarehouse:
         return df.drop("load_year") if "load_year" in df.columns else df.drop("period_year")
 
     def counts(self, tables: list[str] | None = None) -> dict[str, int]:
-        return {t: self.wh.count(t, self.schema(t)) for t in (tables or self.tables)}
+        names = list(tables or self.tables)
+        rows = run_layer([lambda t=t: self.wh.count(t, self.schema(t)) for t in names])
+        return dict(zip(names, rows))
 
     # ---------------------------------------------------------------- run log
     def log_run(self, years: int | list[int], event: str) -> None:
@@ -152,20 +155,26 @@ class PaymentWarehouse:
         batch = self.read(HASHED).filter(F.col("period_year").isin(years)).drop("period_year")
 
         # 3. hubs, then links: append keys first seen in this batch.
-        for spec in self.hubs:
-            delta = hub_delta(batch, self.vault_table(spec.name), spec)
-            self.wh.append(spec.name, _with_load_year(delta), "load_year")
-        for spec in self.links:
-            delta = link_delta(batch, self.vault_table(spec.name), spec)
-            self.wh.append(spec.name, _with_load_year(delta), "load_year")
+        def append_hub(spec):
+            return lambda: self.wh.append(
+                spec.name, _with_load_year(hub_delta(batch, self.vault_table(spec.name), spec)), "load_year"
+            )
+
+        def append_link(spec):
+            return lambda: self.wh.append(
+                spec.name, _with_load_year(link_delta(batch, self.vault_table(spec.name), spec)), "load_year"
+            )
+
+        run_layer([append_hub(spec) for spec in self.hubs])
+        run_layer([append_link(spec) for spec in self.links])
 
         # 4. satellites.
-        for spec in self.satellites:
+        def load_satellite(spec):
             if self.final:
-                self._rebuild_satellite(spec, years[0], last_year)
-            else:
-                for y in years:
-                    self._append_literal(spec, y)
+                return lambda: self._rebuild_satellite(spec, years[0], last_year)
+            return lambda: [self._append_literal(spec, y) for y in years]
+
+        run_layer([load_satellite(spec) for spec in self.satellites])
 
         self.log_run(years, "finished")
         if not report:
@@ -173,9 +182,10 @@ class PaymentWarehouse:
 
         after = self.counts(list(before))
         gained = {t: after[t] - before[t] for t in before}
-        held = {
-            t: self.read(t).filter(F.col("period_year").isin(years)).count() for t in (ODS, HASHED)
-        }
+        stores = (ODS, HASHED)
+        held = dict(
+            zip(stores, run_layer([lambda t=t: self.read(t).filter(F.col("period_year").isin(years)).count() for t in stores]))
+        )
         return {t: (held[t] if t in held else gained[t]) for t in self.tables}
 
     def _rebuild_satellite(self, spec: SatelliteSpec, from_year: int, last_year: int) -> None:
