@@ -13,6 +13,7 @@ from vaultline.plans import model
 from vaultline.plans.mart_store import MartStore, dimensions_from_report
 from vaultline.plans.payment_vault import PaymentWarehouse
 from vaultline.plans.pipeline import warehouse_report
+from vaultline.sources.storage import materialize
 from vaultline.jobs.vault import with_late_rows
 
 
@@ -27,7 +28,7 @@ def vault_payments(spark: SparkSession, base_dir: str, every_version: bool = Fal
     columns |= {c for spec in (model.LINK_ACCOUNT_PAY, model.SAT_PAY) for c in spec.columns}
     columns |= {"user_pk", "billing_period_pk", "record_source"}
     batch = common.loaded_batch(spark, base_dir)
-    batch = batch.select(*[c for c in batch.columns if c in columns]).checkpoint()
+    batch = materialize(batch.select(*[c for c in batch.columns if c in columns]), "report-batch")
     history = satellite_changes(batch, model.SAT_PAY)
     versions = history if every_version else latest_versions(history, model.SAT_PAY, ties=False)
     return mart.payments_with_period(
@@ -110,7 +111,7 @@ def dimension_delta_literal(spark: SparkSession, base_dir: str, through_year: in
 def assign_surrogate_keys(spark: SparkSession, base_dir: str, through_year: int = 2016) -> DataFrame:
     """Two district runs: report rows up to ``through_year``, then all; the dimension after both."""
     store = MartStore(spark, common.work_root(spark, "surrogate-keys"))
-    full = report(spark, base_dir).checkpoint()
+    full = materialize(report(spark, base_dir), "report")
     store.publish_dimension("district", full.filter(F.col("year") <= through_year))
     store.publish_dimension("district", full)
     return store.read_dimension("district")
@@ -119,14 +120,14 @@ def assign_surrogate_keys(spark: SparkSession, base_dir: str, through_year: int
 def build_fact(spark: SparkSession, base_dir: str) -> DataFrame:
     """The fact: the report's natural keys replaced by dimension ids; stored by overwrite."""
     store = MartStore(spark, common.work_root(spark, "fact"))
-    full = report(spark, base_dir).checkpoint()
+    full = materialize(report(spark, base_dir), "report")
     store.publish(full)
     return store.read_fact()
 
 
 def build_fact_literal(spark: SparkSession, base_dir: str) -> DataFrame:
     """The fact under the original equality rule: rows with a NULL key match no member."""
-    full = report(spark, base_dir).checkpoint()
+    full = materialize(report(spark, base_dir), "report")
     dims = dimensions_from_report(full)
     return mart.build_fact(full, dims, null_safe=False)
 
@@ -134,9 +135,9 @@ def build_fact_literal(spark: SparkSession, base_dir: str) -> DataFrame:
 def reconcile_fact_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Row counts and totals of flat payments, report and fact, and the quarantined count."""
     master = checked_master(spark, base_dir)
-    payments = vault_payments(spark, base_dir).checkpoint()
+    payments = materialize(vault_payments(spark, base_dir), "payments")
     flat = mart.denormalize(payments, master)
-    full = mart.payment_report(payments, master).checkpoint()
+    full = materialize(mart.payment_report(payments, master), "report")
     store = MartStore(spark, common.work_root(spark, "reconcile"))
     store.publish(full)
     fact = store.read_fact()
@@ -164,7 +165,7 @@ def reconcile_fact_report(spark: SparkSession, base_dir: str) -> DataFrame:
 def build_payment_mart(spark: SparkSession, base_dir: str) -> DataFrame:
     """Publish report, dimensions and fact; return the fact joined back to its members."""
     store = MartStore(spark, common.work_root(spark, "mart"))
-    full = report(spark, base_dir).checkpoint()
+    full = materialize(report(spark, base_dir), "report")
     store.publish(full)
     return store.fact_with_members()
 
@@ -174,7 +175,7 @@ def report_change_after_late_reload(spark: SparkSession, base_dir: str, year: in
     pw = PaymentWarehouse(spark, common.work_root(spark, "late-reload"))
     pw.backfill(common.staging(spark, base_dir), *common.PAYMENT_YEARS)
     master = checked_master(spark, base_dir)
-    before = warehouse_report(pw, master).checkpoint()
+    before = materialize(warehouse_report(pw, master), "report-before")
     pw.load_year(with_late_rows(spark, base_dir), year, report=False)
     after = warehouse_report(pw, master)
     # Both reports share lineage, so each side's columns get their own names.

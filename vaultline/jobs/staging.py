@@ -19,7 +19,7 @@ from vaultline.operators.staging import (
 from vaultline.plans.master_data import ODS_MDM, ODS_MDM_SCHEMA, MasterDataStore
 from vaultline.plans.model import schema_of
 from vaultline.plans.payment_vault import HASHED, ODS, PaymentWarehouse
-from vaultline.sources.storage import Warehouse
+from vaultline.sources.storage import Warehouse, materialize
 from vaultline.sources.tables import PAYMENT_COLUMNS
 
 PAYMENT_SELECT = ", ".join(f'"{c}"' if c == "sum" else c for c in PAYMENT_COLUMNS)
@@ -217,7 +217,7 @@ def validate_staging_payments(spark: SparkSession, base_dir: str) -> DataFrame:
     wh = Warehouse(spark, common.work_root(spark, "validate"))
     staged = common.staging(spark, base_dir)
     # Both outputs come from one checked pass, materialised once.
-    checked = staged.withColumn("reason", validation_reason(staged)).checkpoint()
+    checked = materialize(staged.withColumn("reason", validation_reason(staged)), "validated")
     wh.overwrite("stg_payment_valid", checked.filter(F.col("reason").isNull()).drop("reason"))
     wh.overwrite("stg_payment_quarantine", checked.filter(F.col("reason").isNotNull()))
     return spark.read.parquet(wh.path("stg_payment_quarantine"))

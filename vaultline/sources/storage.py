@@ -117,3 +117,16 @@ class Warehouse:
         if part_col:
             writer = writer.partitionBy(part_col)
         writer.parquet(self.path(table))
+
+
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` as a Parquet work table in the shared work folder and read it back.
+
+    Used where several consumers read one intermediate result: it is computed
+    once, its lineage is cut (a lost executor re-reads files instead of
+    recomputing), and each consumer reads only the columns it needs.
+    """
+    spark = df.sparkSession
+    path = new_work_root(spark, label)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
