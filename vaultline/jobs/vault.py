@@ -136,7 +136,7 @@ def backfill_payment_vault(spark: SparkSession, base_dir: str) -> DataFrame:
     """Load 2013 to 2020 in one job; rows of each table per load year."""
     pw = PaymentWarehouse(spark, common.work_root(spark, "backfill"))
     pw.backfill(common.staging(spark, base_dir), *ALL_YEARS)
-    return pw.satellite_rows_by_year()
+    return pw.rows_per_year()
 
 
 def with_late_rows(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -212,7 +212,7 @@ class PaymentWarehouse:
         delta = satellite_delta(source, stored, spec, year_start(year), bounded=True)
         self.wh.append(spec.name, _with_load_year(delta), "load_year")
 
-    def satellite_rows_by_year(self) -> DataFrame:
+    def rows_per_year(self) -> DataFrame:
         """(table_name, load_year, rows) for every vault table and store that holds rows."""
         parts = []
         for t in self.tables:
