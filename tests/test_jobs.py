@@ -41,6 +41,7 @@ MART = {
     "payment_report": (mart.payment_report, mart.PAYMENT_REPORT_SQL),
     "build_payment_mart": (mart.build_payment_mart, mart.BUILD_PAYMENT_MART_SQL),
     "report_rollup": (mart.report_rollup, mart.REPORT_ROLLUP_SQL),
+    "payment_report_by_run": (mart.payment_report_by_run, mart.PAYMENT_REPORT_BY_RUN_SQL),
 }
 
 
@@ -97,3 +98,10 @@ def test_mart_refuses_repeated_master_data(spark, odd):
         pytest.skip("these tables repeat no customer")
     with pytest.raises(mart.mart.RepeatedMasterData):
         mart.payment_report(spark, odd).collect()
+
+
+def test_the_last_run_publishes_the_current_report(spark, small):
+    from pyspark.sql import functions as F
+
+    last = mart.payment_report_by_run(spark, small).filter(F.col("run_year") == 2020).drop("run_year")
+    assert _norm(last.collect()) == _norm(mart.payment_report(spark, small).collect())

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from vaultline.functions.keys import billing_year
 from vaultline.jobs import common
 from vaultline.operators import mart
 from vaultline.operators.satellites import latest_versions, satellite_changes
@@ -194,6 +195,61 @@ def report_change_after_late_reload(spark: SparkSession, base_dir: str, year: in
     return joined.filter(~F.col("before_sum").eqNullSafe(F.col("after_sum"))).withColumn("change", change)
 
 
+def payment_report_by_run(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The report as each yearly mart run 2013 to 2020 published it.
+
+    A run in year R sees the payments loaded up to R at their newest version
+    loaded up to R, and the customers registered up to R.  Each history row
+    is valid for the runs from its load year until the next version's load
+    year, so it is expanded to at most eight runs (a fan-out bounded by the
+    number of runs, not by the data), summed per (customer, billing year,
+    run) before master data is joined.  The 2020 run equals ``payment_report``.
+    """
+    last = common.PAYMENT_YEARS[1]
+    spec = model.SAT_PAY
+    columns = {"user_key", "billing_period_key", "account_key", "pay_doc_type_key", "pay_doc_num_key"}
+    columns |= {c for s in (model.LINK_ACCOUNT_PAY, spec) for c in s.columns}
+    columns |= {"user_pk", "billing_period_pk", "record_source"}
+    batch = common.loaded_batch(spark, base_dir)
+    batch = materialize(batch.select(*[c for c in batch.columns if c in columns]), "runs-batch")
+    history = satellite_changes(batch, spec)
+    w = Window.partitionBy(spec.key).orderBy(*spec.history_order())
+    spans = history.withColumn("valid_from", F.year("load_date")).withColumn(
+        "valid_to", F.coalesce(F.year(F.lead("load_date").over(w)) - 1, F.lit(last))
+    )
+    valid_from, valid_to = F.col("valid_from"), F.col("valid_to")
+    runs = spans.select(
+        "pay_pk",
+        "sum",
+        F.explode(
+            F.when(valid_to >= valid_from, F.sequence(valid_from, valid_to)).otherwise(F.array().cast("array<int>"))
+        ).alias("run_year"),
+    )
+    payments = mart.payments_with_period(
+        link_rows(batch, model.LINK_ACCOUNT_PAY),
+        hub_rows(batch, model.HUB_BILLING_PERIOD),
+        hub_rows(batch, model.HUB_USER),
+        runs,
+        carry=("run_year",),
+    )
+    valid, _ = mart.split_valid_periods(payments)
+    per_customer = valid.groupBy(
+        "user_pk", "run_year", billing_year("billing_period_key").alias("year")
+    ).agg(F.sum("sum").alias("payment_sum"))
+    master = checked_master(spark, base_dir).select(
+        "user_pk",
+        "legal_type",
+        "district",
+        "billing_mode",
+        F.year("registered_at").cast("int").alias("registration_year"),
+        "is_vip",
+    )
+    joined = per_customer.join(master, "user_pk").filter(F.col("registration_year") <= F.col("run_year"))
+    return joined.groupBy("run_year", *mart.REPORT_GROUP).agg(
+        F.sum("payment_sum").cast("decimal(28,2)").alias("payment_sum")
+    ).select(F.col("run_year").cast("int").alias("run_year"), *mart.REPORT_GROUP, "payment_sum")
+
+
 def report_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
     """The report with district subtotals per year, yearly subtotals and a grand total."""
     full = report(spark, base_dir)
@@ -307,3 +363,35 @@ SELECT CAST(CASE grouping(year, district) WHEN 0 THEN 0 WHEN 1 THEN 1 ELSE 2 END
 FROM ({PAYMENT_REPORT_SQL}) r
 GROUP BY ROLLUP (year, district)
 """
+
+
+def _by_run_sql() -> str:
+    from vaultline.jobs.history import SAT_PAY_CHANGES_SQL
+    from vaultline.jobs.sqlparts import HASHED_BATCH, hash_key, period_year, valid_period
+
+    return f"""
+WITH q AS (
+  SELECT *, load_date = min(load_date) OVER (PARTITION BY pay_pk) AS first_seen FROM {HASHED_BATCH}
+  WHERE account_key IS NOT NULL AND billing_period_key IS NOT NULL AND user_key IS NOT NULL
+    AND (pay_doc_type_key IS NOT NULL OR pay_doc_num_key IS NOT NULL)),
+link AS (SELECT pay_pk, min(user_pk) FILTER (WHERE first_seen) AS user_pk,
+                any_value(billing_period_key) AS billing_period_key
+         FROM q GROUP BY pay_pk),
+hist AS ({SAT_PAY_CHANGES_SQL}),
+runs AS (SELECT r.run_year, h.pay_pk, h."sum"
+         FROM hist h, range(2013, 2021) r(run_year)
+         WHERE h.load_date <= make_timestamp(CAST(r.run_year AS BIGINT), 1, 1, 0, 0, 0)
+         QUALIFY row_number() OVER (PARTITION BY r.run_year, h.pay_pk ORDER BY h.load_date DESC,
+                 h.effective_from DESC, h.payment_hashdif DESC, h.pay_doc_type DESC NULLS FIRST) = 1),
+m AS (SELECT *, {hash_key('CAST(user_id AS VARCHAR)')} AS user_pk FROM mdm_user
+      WHERE registered_at >= TIMESTAMP '2010-01-01 00:00:00' AND registered_at < TIMESTAMP '2021-01-01 00:00:00')
+SELECT CAST(runs.run_year AS INTEGER) AS run_year, {period_year('link.billing_period_key')} AS year,
+       m.legal_type, m.district, m.billing_mode, CAST(year(m.registered_at) AS INTEGER) AS registration_year,
+       m.is_vip, CAST(sum(runs."sum") AS DECIMAL(28,2)) AS payment_sum
+FROM link JOIN runs USING (pay_pk) JOIN m USING (user_pk)
+WHERE coalesce({valid_period('link.billing_period_key')}, false) AND year(m.registered_at) <= runs.run_year
+GROUP BY ALL
+"""
+
+
+PAYMENT_REPORT_BY_RUN_SQL = _by_run_sql()

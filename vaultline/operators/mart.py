@@ -71,18 +71,23 @@ def require_unique_customers(master: DataFrame) -> None:
 
 
 def payments_with_period(
-    link_pay: DataFrame, hub_billing_period: DataFrame, hub_user: DataFrame, versions: DataFrame
+    link_pay: DataFrame,
+    hub_billing_period: DataFrame,
+    hub_user: DataFrame,
+    versions: DataFrame,
+    carry: tuple[str, ...] = (),
 ) -> DataFrame:
     """Each linked payment with its billing period key and the amount of ``versions``.
 
     ``versions`` is one or more satellite rows per ``pay_pk``; passing every
     history row reproduces the original report's double counting.  The user
-    hub only confirms that the payer is a known customer.
+    hub only confirms that the payer is a known customer.  ``carry`` names
+    further columns of ``versions`` to keep.
     """
     periods = hub_billing_period.select("billing_period_pk", "billing_period_key")
     return (
         link_pay.select("pay_pk", "user_pk", "billing_period_pk")
-        .join(versions.select("pay_pk", "sum"), "pay_pk")
+        .join(versions.select("pay_pk", "sum", *carry), "pay_pk")
         .join(periods, "billing_period_pk")
         .join(hub_user.select("user_pk"), "user_pk", "left_semi")
     )
