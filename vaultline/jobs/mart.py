@@ -129,7 +129,7 @@ def build_fact(spark: SparkSession, base_dir: str) -> DataFrame:
 def build_fact_literal(spark: SparkSession, base_dir: str) -> DataFrame:
     """The fact under the original equality rule: rows with a NULL key match no member."""
     full = materialize(report(spark, base_dir), "report")
-    dims = dimensions_from_report(full)
+    dims = mart.checked_dimensions(dimensions_from_report(full))
     return mart.build_fact(full, dims, null_safe=False)
 
 

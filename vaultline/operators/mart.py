@@ -219,20 +219,28 @@ def checked_broadcast(dim: DataFrame, max_members: int = MAX_BROADCAST_MEMBERS)
     return dim
 
 
+def checked_dimensions(dims: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """``checked_broadcast`` applied to every dimension, the size checks running concurrently."""
+    from vaultline.plans.layers import run_layer
+
+    names = list(dims)
+    return dict(zip(names, run_layer([lambda n=n: checked_broadcast(dims[n]) for n in names])))
+
+
 def build_fact(
     report: DataFrame, dims: dict[str, DataFrame], null_safe: bool = True
 ) -> DataFrame:
     """Swap the report's five natural keys for dimension ids; carry ``is_vip`` and the amount.
 
-    ``null_safe=False`` reproduces the original equality rule, under which
-    report rows with a NULL key match no member and drop out.
+    ``dims`` should come through ``checked_dimensions`` so that only
+    dimensions of bounded size are broadcast.  ``null_safe=False`` reproduces
+    the original equality rule, under which report rows with a NULL key match
+    no member and drop out.
     """
     fact = report
     for name, column in DIMENSIONS.items():
         key_name = f"{name}_key"
-        dim = checked_broadcast(dims[name]).select(
-            F.col("id").alias(f"{name}_id"), F.col(key_name)
-        )
+        dim = dims[name].select(F.col("id").alias(f"{name}_id"), F.col(key_name))
         if null_safe:
             cond = F.col(column).eqNullSafe(F.col(key_name))
         else:

@@ -90,14 +90,15 @@ class MartStore:
         self.write_report(report, run_year)
         stored_report = self.read_report(run_year)
         run_layer([lambda n=n: self.publish_dimension(n, stored_report) for n in mart.DIMENSIONS])
-        dims = {name: self.read_dimension(name) for name in mart.DIMENSIONS}
+        dims = mart.checked_dimensions({name: self.read_dimension(name) for name in mart.DIMENSIONS})
         self.wh.overwrite(FACT, mart.build_fact(stored_report, dims, null_safe=True))
 
     def fact_with_members(self) -> DataFrame:
         """The fact joined back to the natural keys of its five dimensions."""
         fact = self.read_fact()
+        dims = mart.checked_dimensions({name: self.read_dimension(name) for name in mart.DIMENSIONS})
         for name in mart.DIMENSIONS:
-            dim = mart.checked_broadcast(self.read_dimension(name)).select(
+            dim = dims[name].select(
                 F.col("id").alias(f"{name}_id"), F.col(f"{name}_key").alias(mart.DIMENSIONS[name])
             )
             fact = fact.join(dim, f"{name}_id")
