@@ -109,8 +109,10 @@ def satellite_changes(
     """
     rows = satellite_rows(batch, spec).withColumn("_new", F.lit(True))
     if prior is not None:
-        last = latest_versions(prior.select(*spec.columns), spec, ties=False)
-        last = last.join(rows.select(spec.key).distinct(), on=spec.key, how="left_semi")
+        # Only keys of the batch need a predecessor: restrict the stored history
+        # to them before looking for each key's last row.
+        touched = prior.select(*spec.columns).join(rows.select(spec.key).distinct(), on=spec.key, how="left_semi")
+        last = latest_versions(touched, spec, ties=False)
         rows = rows.unionByName(last.withColumn("_new", F.lit(False)))
     return _changes(rows, spec)
 
