@@ -22,8 +22,11 @@ def test_clear_period_keeps_other_years_and_null_times(spark):
     assert sorted(r.i for r in clear_period(_rows(spark), "t", 2013).collect()) == [0, 3, 4]
 
 
-def test_year_filter_reaches_the_parquet_scan(spark, small):
+def test_year_filter_reaches_the_parquet_scan(spark, small, capsys):
     from vaultline.sources.tables import read_staging
 
-    plan = select_period(read_staging(spark, small), "pay_date", 2016)._jdf.queryExecution().executedPlan().toString()
-    assert "PushedFilters" in plan and "pay_date" in plan
+    select_period(read_staging(spark, small), "pay_date", 2016).select("user_id").explain("formatted")
+    plan = capsys.readouterr().out
+    assert "GreaterThanOrEqual(pay_date,2016-01-01)" in plan and "LessThan(pay_date,2017-01-01)" in plan
+    read_schema = next(line for line in plan.splitlines() if line.startswith("ReadSchema"))
+    assert "account" not in read_schema and "billing_period" not in read_schema

@@ -90,15 +90,15 @@ class Warehouse:
         df.write.mode("append").partitionBy(part_col).parquet(self.path(table))
 
     def slices(self, table: str, part_col: str) -> set[int]:
-        """Year slices a table holds, from a listing of its folder (no data is read)."""
-        jvm = self.spark.sparkContext._jvm
-        root = jvm.org.apache.hadoop.fs.Path(self.path(table))
-        fs = root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        if not fs.exists(root):
+        """Year slices a table holds, from the listing of its files (no rows are read)."""
+        try:
+            files = self.spark.read.parquet(self.path(table)).inputFiles()
+        except AnalysisException:
             return set()
         prefix = f"{part_col}="
-        names = [status.getPath().getName() for status in fs.listStatus(root) if status.isDirectory()]
-        return {int(n[len(prefix):]) for n in names if n.startswith(prefix)}
+        return {
+            int(part[len(prefix):]) for f in files for part in f.split("/") if part.startswith(prefix)
+        }
 
     def clear_slice(self, table: str, schema: T.StructType, part_col: str, year: int) -> None:
         """Replace one year slice by an empty one."""
