@@ -22,6 +22,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from vaultline.sources.tables import STG_PAYMENT_LATE_SCHEMA
 
+# Buckets of a stream-maintained table.  A micro-batch rewrites the buckets it
+# touches, so at scale size them to the table: about one bucket per 256 MB.
 DEFAULT_BUCKETS = 64
 
 
