@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from vaultline.sources.storage import materialize
 from vaultline.sources.tables import STG_PAYMENT_LATE_SCHEMA
 
 # Buckets of a stream-maintained table.  A micro-batch rewrites the buckets it
@@ -67,10 +68,15 @@ def merge_into(
     """
     updates = updates.withColumn("bucket", bucket_of(keys, buckets))
     schema = updates.schema
-    touched = updates.select("bucket").distinct()
-    current = read_or_empty(spark, path, schema).join(F.broadcast(touched), "bucket", "left_semi")
-    # The write replaces files the merge reads, so materialise the merge first.
-    merged = resolve(current.unionByName(updates)).select(*schema.fieldNames()).checkpoint()
+    stored = read_or_empty(spark, path, schema)
+    if stored.isEmpty():
+        # Nothing stored yet: the first merge writes the resolved rows directly.
+        merged = resolve(updates).select(*schema.fieldNames())
+    else:
+        touched = updates.select("bucket").distinct()
+        current = stored.join(F.broadcast(touched), "bucket", "left_semi")
+        # The write replaces files the merge reads, so materialise the merge first.
+        merged = materialize(resolve(current.unionByName(updates)).select(*schema.fieldNames()), "merge")
     (
         merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
