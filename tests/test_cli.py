@@ -19,3 +19,25 @@ def test_yearly_commands_build_the_published_report(spark, small):
     finally:
         spark.conf.unset("spark.vaultline.input_dir")
         spark.conf.unset("spark.vaultline.warehouse_dir")
+
+
+def test_the_next_yearly_call_finishes_a_run_that_stopped(spark, small):
+    from pyspark.sql import functions as F
+
+    from vaultline.plans.payment_vault import ODS, ODS_SCHEMA, PaymentWarehouse
+
+    warehouse = new_work_root(spark, "cli-resume")
+    spark.conf.set("spark.vaultline.input_dir", small)
+    spark.conf.set("spark.vaultline.warehouse_dir", warehouse)
+    try:
+        run(["backfill", "2013", "2015"], spark)
+        vault = PaymentWarehouse(spark, f"{warehouse}/vault")
+        # A 2016 run that died after clearing its operational slice.
+        vault.log_run(2016, "started")
+        vault.wh.clear_slice(ODS, ODS_SCHEMA, "period_year", 2016)
+        assert run(["resume"], spark) == {"resumed": [2016]}
+        assert vault.incomplete_years() == []
+        assert vault.read(ODS).filter(F.col("period_year") == 2016).count() > 0
+    finally:
+        spark.conf.unset("spark.vaultline.input_dir")
+        spark.conf.unset("spark.vaultline.warehouse_dir")
