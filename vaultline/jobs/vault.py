@@ -15,6 +15,7 @@ from vaultline.operators.vault import HubSpec, LinkSpec, hub_delta, hub_rows, li
 from vaultline.plans import model
 from vaultline.plans.master_data import MasterDataStore
 from vaultline.plans.payment_vault import PaymentWarehouse, counts_frame
+from vaultline.sources.storage import materialize
 from vaultline.sources.tables import PAYMENT_COLUMNS
 
 ALL_YEARS = common.PAYMENT_YEARS
@@ -79,9 +80,16 @@ def hub_account_delta(spark: SparkSession, base_dir: str, year: int = 2017) -> D
 
 def vault_row_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows and distinct keys of each hub and link after loading every payment year."""
+    specs = (*model.HUBS, *model.LINKS)
+    needed = {"load_date", "record_source"}
+    for spec in specs:
+        needed |= set(spec.columns) | set(getattr(spec, "required", ())) | set(getattr(spec, "any_of", ()))
+        needed |= {spec.key} if isinstance(spec, HubSpec) else set()
     batch = common.loaded_batch(spark, base_dir)
+    # Six tables read the same hashed batch: hash it once.
+    batch = materialize(batch.select(*[c for c in batch.columns if c in needed]), "row-count-batch")
     parts = []
-    for spec in (*model.HUBS, *model.LINKS):
+    for spec in specs:
         rows = hub_rows(batch, spec) if isinstance(spec, HubSpec) else link_rows(batch, spec)
         parts.append(
             rows.agg(
