@@ -20,103 +20,110 @@ LEAST_WORDS = 10
 
 
 def words_of(line: str) -> Column:
-    return F.filter(F.split(F.lower(line), r"\s+"), lambda word: word != "")
+    return F.array_remove(F.split(F.lower(line), " "), "")
 
 
-def half_keys(words: str) -> Column:
-    """Hashes of the first and last half, for the line's own number of words and for one less.
+def all_lines(docs: DataFrame) -> DataFrame:
+    """doc_id, line_no (from 0) and line for every line that is not blank."""
+    lines = docs.select("doc_id", F.posexplode(F.split(F.replace("text", F.lit("\r"), F.lit("")), "\n")).alias("line_no", "line"))
+    return lines.where(F.length(F.trim("line")) > 0)
+
+
+def half_keys(words: str, end: bool) -> Column:
+    """Hashes of the first or last half, for the line's own number of words and for one less.
 
     Of two lines that differ by one word, one half of the shorter is whole in both.
     """
     size = F.size(words)
-    keys = []
-    for shorter in (size, size - 1):
-        half = F.floor(shorter / 2).cast("int")
-        keys.append(F.xxhash64(F.lit("start"), shorter, F.slice(words, F.lit(1), half)))
-        keys.append(F.xxhash64(F.lit("end"), shorter, F.slice(words, size - half + 1, half)))
+    halves = [(shorter, F.floor(shorter / 2).cast("int")) for shorter in (size, size - 1)]
+    keys = [F.xxhash64(F.lit(end), n, F.slice(words, size - half + 1 if end else F.lit(1), half)) for n, half in halves]
     return F.when(size >= LEAST_WORDS, F.array(*keys))
 
 
-def all_lines(docs: DataFrame) -> DataFrame:
-    """doc_id, line_no (from 0) and the words of every line that has any."""
-    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    return lines.select("doc_id", "line_no", words_of("line").alias("words")).where(F.size("words") > 0)
-
-
-def line_key(words: str) -> list[Column]:
-    """128 bits that stand for the words of a line."""
-    return [F.xxhash64(words).alias("key"), F.xxhash64(F.lit(1), words).alias("more")]
+def sharing_halves(places: DataFrame) -> DataFrame:
+    """Keys of lines that have a half in common with a different line, and which half; only these can have near lines."""
+    found = None
+    for half in ("starts", "ends"):
+        halves = places.select("key", F.explode(half).alias("half"))
+        shared = halves.groupBy("half").agg(F.min("key").alias("least"), F.max("key").alias("most")).where("least <> most")
+        keys = halves.join(shared.select("half"), "half").select("key", F.lit(half == "starts").alias("start"))
+        found = keys if found is None else found.union(keys)
+    return found.groupBy("key").agg(F.expr("bool_or(start) as start"), F.expr("bool_or(not start) as end"))
 
 
-def with_neighbourhood(lines: DataFrame) -> DataFrame:
-    """One row for each gap of each line: its place, the words it replaces (0 or 1), and a hash of the remainder.
+def remainders(lines: DataFrame) -> DataFrame:
+    """A row for each gap of each line, with its id and a hash of what remains around the gap.
 
     The remainder is hashed as the sum of its pairs of neighbouring words, so
-    a gap costs two subtractions however long the line is.
+    a gap costs two subtractions however long the line is.  If only one half of
+    a line is shared, gaps lie outside it.
     """
-    pairs = lines.withColumn(
-        "pairs", F.expr("zip_with(concat(array(''), words), concat(words, array('')), (a, b) -> xxhash64(a, b))")
-    )
+    pairs = F.expr("zip_with(concat(array(''), words), concat(words, array('')), (a, b) -> xxhash64(a, b))")
     # Sums of 32-bit halves don't overflow.
-    halves = pairs.withColumn("low", F.expr("transform(pairs, x -> x & 4294967295)")).withColumn(
-        "high", F.expr("transform(pairs, x -> shiftrightunsigned(x, 32))")
+    sums = (
+        lines.withColumn("pairs", pairs)
+        .withColumn("low", F.expr("transform(pairs, x -> x & 4294967295)"))
+        .withColumn("high", F.expr("transform(pairs, x -> shiftrightunsigned(x, 32))"))
+        .withColumns({f"{x}_sum": F.expr(f"aggregate({x}, 0L, (a, b) -> a + b)") for x in ("low", "high")})
+        .withColumn("first", F.expr("if(end, 0, (size(words) - 1) div 2)").cast("int"))
+        .withColumn("last", F.expr("if(start, size(words), size(words) - (size(words) - 1) div 2)").cast("int"))
     )
-    sums = halves.withColumns({f"{x}_sum": F.expr(f"aggregate({x}, 0L, (a, b) -> a + b)") for x in ("low", "high")})
-    kept = "{0}_sum - {0}[gap]"
-    cut = "{0}_sum - {0}[gap] - {0}[gap + 1]"
     gaps = [
-        f"transform(sequence(0, size(words) - {lost}), gap -> struct(gap, {lost} as lost, "
-        f"xxhash64(gap, size(words) - {lost}, {rest.format('low')}, {rest.format('high')}) as remainder))"
-        for lost, rest in ((0, kept), (1, cut))
+        f"""transform(sequence(first, least(last, size(words) - {lost})), gap ->
+            xxhash64(gap, size(words) - {lost}, {", ".join(f"{x}_sum - {x}[gap]" + f" - {x}[gap + 1]" * lost for x in ("low", "high"))}))"""
+        for lost in (0, 1)
     ]
-    return sums.select("doc_id", "line_no", F.expr(f"inline(concat({', '.join(gaps)}))"))
+    return sums.select("id", F.explode(F.expr(f"concat({', '.join(gaps)})")).alias("remainder"))
+
+
+def one_word_apart(a: str, b: str) -> Column:
+    """Whether two arrays of words differ by one word changed, added or left out, or not at all."""
+    same = f"coalesce(nullif(array_position(zip_with({a}, {b}, (x, y) -> x <=> y), false), 0) - 1, size({a}))"
+    rest = "slice({0}, cast({1} as int) + 1 + int(size({0}) >= size({2})), size({0}))"
+    return F.expr(f"abs(size({a}) - size({b})) <= 1 and {rest.format(a, same, b)} = {rest.format(b, same, a)}")
 
 
 def near_lines(lines: DataFrame) -> DataFrame:
-    """For lines with an earlier one at most one word away: doc_id, line_no, and the earliest such line.
+    """For each line with an earlier one at most one word away: the places of both, as first and near.
 
-    ``lines`` has distinct lines by their first place (doc_id, line_no), with their words.
+    ``lines`` has distinct lines by their first place (doc_id, line_no), their
+    words, and ids that grow with the place.
     """
-    gaps = with_neighbourhood(lines)
-    earliest = gaps.groupBy("remainder").agg(
-        F.min(F.struct("doc_id", "line_no", "gap", "lost")).alias("kept"), F.count("*").alias("lines")
-    )
-    earliest = earliest.where("lines > 1").drop("lines")
-    found = gaps.join(earliest, "remainder").where("(kept.doc_id, kept.line_no) < (doc_id, line_no)")
-    pairs = found.select("doc_id", "line_no", "gap", "lost", "kept").join(lines, ["doc_id", "line_no"])
-    kept = lines.select(F.struct("doc_id", "line_no").alias("at"), F.col("words").alias("kept_words"))
-    both = pairs.withColumn("at", F.expr("struct(kept.doc_id, kept.line_no)")).join(kept, "at")
-    # The words around the gap must be equal, not only their hashes.
-    equal = F.expr(
-        "size(words) - lost = size(kept_words) - kept.lost and slice(words, 1, gap) = slice(kept_words, 1, gap)"
-        " and slice(words, gap + lost + 1, size(words)) = slice(kept_words, gap + kept.lost + 1, size(kept_words))"
-    )
-    return both.where(equal).groupBy("doc_id", "line_no").agg(F.min("at").alias("near"))
+    gaps = remainders(lines)
+    earliest = gaps.groupBy("remainder").agg(F.min("id").alias("kept"), F.max("id").alias("last")).where("kept < last")
+    pairs = gaps.join(earliest.select("remainder", "kept"), "remainder").where("kept < id").select("id", "kept").distinct()
+    place = F.struct("doc_id", "line_no")
+    pairs = pairs.join(lines.select("id", "words", place.alias("first")), "id")
+    pairs = pairs.join(lines.select(F.col("id").alias("kept"), F.col("words").alias("kept_words"), place.alias("near")), "kept")
+    # The hashes only proposed these pairs.
+    return pairs.where(one_word_apart("words", "kept_words")).groupBy("first").agg(F.min("near").alias("near"))
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """Every line that repeats an earlier one: doc_id, line_no, kept_doc_id, kept_line_no, exact.
 
-    Lines are compared by their words, in lower case.  Lines of at least
-    LEAST_WORDS words also repeat one that differs in a single word.  Earlier
-    means a smaller doc_id, then a smaller line_no (from 0).
+    Lines are compared by their words, in lower case, which spaces separate.
+    Lines of at least LEAST_WORDS words also repeat one that differs in a
+    single word.  Earlier means a smaller doc_id, then a smaller line_no (from 0).
 
     ``docs`` needs doc_id and text; other columns are ignored.  Null, empty
     and blank lines never repeat anything.  Rows with the same doc_id count as
     one document, and rows without one are left out.
     """
-    docs = docs.where("doc_id is not null").select("doc_id", "text")
-    lines = all_lines(docs)
-    places = materialize(lines.select("doc_id", "line_no", *line_key("words"), half_keys("words").alias("halves")), "lines")
-    first = places.groupBy("key", "more").agg(F.min(F.struct("doc_id", "line_no")).alias("first"))
-
-    # Only lines that share a half with a different line can be one word away from any.
-    halves = places.select("key", F.explode("halves").alias("half"))
-    shared = halves.groupBy("half").agg(F.min("key").alias("least"), F.max("key").alias("most")).where("least <> most")
-    near_keys = halves.join(shared.select("half"), "half").select("key").distinct()
-    at_first = first.join(near_keys, "key", "left_semi").select("first.*")
-    candidates = materialize(lines.join(at_first.distinct(), ["doc_id", "line_no"]).dropDuplicates(["doc_id", "line_no"]), "near-lines")
-    near = near_lines(candidates).select(F.struct("doc_id", "line_no").alias("first"), "near")
+    lines = all_lines(docs.where("doc_id is not null").select("doc_id", "text"))
+    split = lines.select("doc_id", "line_no", words_of("line").alias("words"))
+    # 128 bits stand for the words of a line.
+    keys = [F.xxhash64("words").alias("key"), F.xxhash64(F.lit(1), "words").alias("more")]
+    halves = [half_keys("words", False).alias("starts"), half_keys("words", True).alias("ends")]
+    places = materialize(split.select("doc_id", "line_no", *keys, *halves), "lines")
+    first = materialize(places.groupBy("key", "more").agg(F.min(F.struct("doc_id", "line_no")).alias("first")), "first-lines")
+
+    wanted = first.join(sharing_halves(places), "key").select("first.*", "start", "end").dropDuplicates(["doc_id", "line_no"])
+    candidates = lines.join(wanted, ["doc_id", "line_no"]).dropDuplicates(["doc_id", "line_no"]).orderBy("doc_id", "line_no")
+    numbered = candidates.select(
+        "doc_id", "line_no", "start", "end", words_of("line").alias("words"), F.monotonically_increasing_id().alias("id")
+    )
+    near = near_lines(materialize(numbered, "near-lines"))
 
     repeats = places.select("doc_id", "line_no", "key", "more").join(first.join(near, "first", "left"), ["key", "more"])
     return (
