@@ -140,8 +140,8 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     grams = sets.select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("size"), F.posexplode("prefix").alias("place", "gram"))
     shared = grams.groupBy("gram").agg(F.min("id").alias("first"), F.count("*").alias("sets")).where("sets > 1")
     grams = materialize(grams.join(shared.select("gram", "first"), "gram"), "shared")
-    links = compare(candidates(grams, sets, percent, "id_a = first_a and id_a < id_b"), texts, width, percent)
-    links = materialize(links, "links")
+    firsts = candidates(grams, sets, percent, "id_a = first_a and id_a < id_b")
+    links = materialize(compare(firsts, texts, width, percent), "links")
 
     groups = components(links)
     grouped = materialize(grams.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id")), "grouped")

@@ -61,7 +61,7 @@ def components(links: DataFrame) -> DataFrame:
     so far.  Rounds grow with the logarithm of the longest chain, and each is
     written to shared storage.
     """
-    edges = links.selectExpr("greatest(a, b) as a", "least(a, b) as b").where("a <> b").distinct()
+    edges = materialize(links.selectExpr("greatest(a, b) as a", "least(a, b) as b").where("a <> b").distinct(), "links")
     state = None
     while True:
         both = edges.union(edges.selectExpr("b", "a"))
