@@ -35,16 +35,16 @@ def shingles(words: np.ndarray, width: int) -> np.ndarray:
     return runs
 
 
-def linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def linked(pairs: DataFrame, sets: DataFrame, percent: int, kind: str = "u8") -> DataFrame:
     """Those (a, b) of ``pairs`` whose sets have 100 * intersection >= percent * union.
 
-    ``sets`` has an id and a set, the sorted 64-bit hashes of distinct shingles.
+    ``sets`` has an id and a set: the hashes of distinct shingles, as unsigned integers of ``kind``.
     """
 
     @F.pandas_udf("boolean")
     def alike(a: pd.Series, b: pd.Series) -> pd.Series:
         def test(a: bytes, b: bytes) -> bool:
-            a, b = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
+            a, b = np.frombuffer(a, kind), np.frombuffer(b, kind)
             both = len(a) + len(b) - len(np.union1d(a, b))
             return 100 * both >= percent * (len(a) + len(b) - both)
 
