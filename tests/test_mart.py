@@ -2,6 +2,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from vaultline.operators import mart
+from vaultline.plans.mart_store import MartStore
+from vaultline.plans.pipeline import IncompleteVault, publish
 
 
 def test_new_members_get_ids_after_existing_ones(spark):
@@ -19,12 +21,37 @@ def test_null_member_matches_itself_only_under_the_null_safe_rule(spark):
     assert mart.dimension_delta(members, dim, "district_key", null_safe=False).count() == 1
 
 
-def test_numbering_puts_null_last_and_is_the_same_when_distributed(spark):
+def test_numbering_is_in_value_order_with_null_last(spark):
     members = spark.createDataFrame([(v,) for v in ["b", None, "a", "Z", "é"]], "k string")
-    single = sorted(tuple(r) for r in mart.number_members(members, "k").collect())
-    spread = sorted(tuple(r) for r in mart.number_members(members, "k", max_single_task=0).collect())
-    assert single == spread
-    assert [k for _, k in sorted(single)] == ["Z", "a", "b", "é", None]
+    numbered = sorted(tuple(r) for r in mart.number_members(members, "k").collect())
+    assert numbered == [(1, "Z"), (2, "a"), (3, "b"), (4, "é"), (5, None)]
+
+
+def test_numbering_over_several_partitions_has_no_gaps(spark):
+    members = spark.range(5_000).selectExpr("format_string('%05d', id) as k").repartition(7)
+    numbered = mart.number_members(members, "k").collect()
+    assert sorted((r.id, r.k) for r in numbered) == [(i + 1, f"{i:05d}") for i in range(5_000)]
+
+
+def test_payments_with_invalid_periods_are_stored_in_quarantine(spark, work_dir):
+    # Payments made up for this test.
+    payments = spark.createDataFrame(
+        [("u", "b1", "p1", "2019-03", 1), ("u", "b2", "p2", "2019-13", 2), ("u", "b3", "p3", "2019-03\n", 3), ("u", "b4", "p4", None, 4)],
+        "user_pk string, billing_period_pk string, pay_pk string, billing_period_key string, sum int",
+    ).withColumn("sum", F.col("sum").cast("decimal(18,2)"))
+    store = MartStore(spark, work_dir)
+    store.write_quarantine(payments, 2020)
+    store.write_quarantine(payments, 2020)
+    assert sorted(r.pay_pk for r in store.read_quarantine(2020).collect()) == ["p2", "p3", "p4"]
+
+
+def test_no_mart_is_published_from_an_unfinished_vault(spark, work_dir):
+    class Unfinished:
+        def incomplete_years(self):
+            return [2016]
+
+    with pytest.raises(IncompleteVault):
+        publish(MartStore(spark, work_dir), Unfinished(), None, 2016)
 
 
 def test_fact_under_both_equality_rules(spark):

@@ -6,6 +6,8 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from vaultline.operators.vault import hub_rows
+from vaultline.sources.tables import SchemaMismatch, read_declared
 from vaultline.operators import mart
 from vaultline.operators.satellites import latest_versions, satellite_changes
 from vaultline.operators.staging import hash_payment_batch
@@ -109,3 +111,22 @@ def test_repeated_master_data_stops_the_mart_before_it_writes(spark):
     with pytest.raises(mart.RepeatedMasterData):
         payment_report_pipeline(payments, master, (2016, 2016), (2012, 2012), root=root)
     assert MartStore(spark, f"{root}/mart").read_fact().count() == 0
+
+
+def test_a_key_from_two_sources_is_one_hub_row_of_the_first(spark):
+    batch = spark.createDataFrame(
+        [("pk", "1", "2015-01-01", "late"), ("pk", "1", "2014-01-01", "first")],
+        "user_pk string, user_key string, load_date string, record_source string",
+    )
+    assert [r.record_source for r in hub_rows(batch, model.HUB_USER).collect()] == ["first"]
+
+
+def test_a_folder_with_one_mismatched_file_is_rejected(spark, work_dir):
+    spark.range(3).write.parquet(f"{work_dir}/t")
+    spark.range(3).selectExpr("id", "id as more").write.mode("append").parquet(f"{work_dir}/t")
+    with pytest.raises(SchemaMismatch):
+        read_declared(spark, f"{work_dir}/t", spark.range(1).schema)
+    spark.range(3).write.parquet(f"{work_dir}/u")
+    spark.range(3).selectExpr("cast(id as string) as id").write.mode("append").parquet(f"{work_dir}/u")
+    with pytest.raises(SchemaMismatch):
+        read_declared(spark, f"{work_dir}/u", spark.range(1).schema)

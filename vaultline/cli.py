@@ -29,12 +29,10 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from vaultline.operators import mart
 from vaultline.plans.mart_store import MartStore
 from vaultline.plans.master_data import MasterDataStore
 from vaultline.plans.payment_vault import PaymentWarehouse
-from vaultline.plans.pipeline import warehouse_report
-from vaultline.sources.storage import materialize
+from vaultline.plans.pipeline import publish
 from vaultline.sources.tables import read_master, read_staging
 
 
@@ -73,9 +71,8 @@ def run(argv: list[str], spark: SparkSession) -> dict:
         master_store.load_year(read_master(spark, input_dir), args.year)
         return {"ods_mdm_hashed": master_store.read_stamped().count()}
     stamped = master_store.read_stamped()
-    mart.require_unique_customers(stamped)
     store = MartStore(spark, f"{warehouse_dir}/mart")
-    store.publish(materialize(warehouse_report(vault, stamped), "report"), run_year=args.year)
+    publish(store, vault, stamped, args.year)
     return {"fact_rows": store.read_fact().count()}
 
 

@@ -22,7 +22,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A billing period is four digits, a dash and a month 1..12 in one or two digits.
-BILLING_PERIOD_PATTERN = r"^[0-9]{4}-(0?[1-9]|1[0-2])$"
+BILLING_PERIOD_PATTERN = r"^[0-9]{4}-(0?[1-9]|1[0-2])\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -47,15 +47,22 @@ def checked_master(spark: SparkSession, base_dir: str) -> DataFrame:
     return mart.stamp_master_data(loaded)
 
 
+def reportable(spark: SparkSession, base_dir: str, every_version: bool = False) -> DataFrame:
+    """Linked payments, computed once; those with an invalid billing period are also stored in quarantine."""
+    payments = materialize(vault_payments(spark, base_dir, every_version), "payments")
+    MartStore(spark, common.work_root(spark, "quarantine")).write_quarantine(payments, common.PAYMENT_YEARS[1])
+    return payments
+
+
 def denormalize_payments(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per payment with its billing year and the payer's segment."""
     master = checked_master(spark, base_dir)
-    return mart.denormalize(vault_payments(spark, base_dir), master)
+    return mart.denormalize(reportable(spark, base_dir), master)
 
 
 def report(spark: SparkSession, base_dir: str, every_version: bool = False) -> DataFrame:
     master = checked_master(spark, base_dir)
-    return mart.payment_report(vault_payments(spark, base_dir, every_version), master)
+    return mart.payment_report(reportable(spark, base_dir, every_version), master)
 
 
 def payment_report(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -129,7 +136,7 @@ def build_fact(spark: SparkSession, base_dir: str) -> DataFrame:
 def build_fact_literal(spark: SparkSession, base_dir: str) -> DataFrame:
     """The fact under the original equality rule: rows with a NULL key match no member."""
     full = materialize(report(spark, base_dir), "report")
-    dims = mart.checked_dimensions(dimensions_from_report(full))
+    dims = dimensions_from_report(full)
     return mart.build_fact(full, dims, null_safe=False)
 
 

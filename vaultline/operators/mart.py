@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vaultline.functions.keys import billing_year, hash_key, load_date_of, number_key, valid_billing_period
+from vaultline.sources.storage import materialize
 
 REPORT_KEYS = ["year", "legal_type", "district", "billing_mode", "registration_year"]
 REPORT_GROUP = REPORT_KEYS + ["is_vip"]
@@ -30,8 +31,6 @@ DIMENSIONS = {
     "registration_year": "registration_year",
 }
 
-# Largest dimension that may be broadcast to every executor.
-MAX_BROADCAST_MEMBERS = 1_000_000
 
 
 class RepeatedMasterData(ValueError):
@@ -182,60 +181,34 @@ def assign_surrogate_keys(new_members: DataFrame, dim: DataFrame, key_name: str)
     return number_members(new_members, key_name, base)
 
 
-def number_members(
-    members: DataFrame, key_name: str, base: Column | int = 0, max_single_task: int = MAX_BROADCAST_MEMBERS
-) -> DataFrame:
+def number_members(members: DataFrame, key_name: str, base: Column | int = 0) -> DataFrame:
     """Number distinct members ``base + 1 ..`` in value order, NULL last.
 
-    A dimension of a low-cardinality column is numbered by one ordered window.
-    Above ``max_single_task`` members the numbering is distributed: members are
-    range-partitioned in value order, numbered within each partition, and
-    shifted by the member count of the partitions before it (a table with one
-    row per partition, so its broadcast is bounded by the partition count).
+    Members are range-partitioned in value order and stored once.  They are
+    numbered within each partition and shifted by the member count of the
+    partitions before it.
     """
     order = F.col(key_name).asc_nulls_last()
     base_col = base if isinstance(base, Column) else F.lit(int(base))
-    if members.count() <= max_single_task:
-        numbered = members.withColumn("_n", F.row_number().over(Window.orderBy(order)))
-        return numbered.select((base_col + F.col("_n")).cast("long").alias("id"), key_name)
-    ranged = members.repartitionByRange(order).withColumn("_part", F.spark_partition_id())
-    local = ranged.withColumn(
-        "_n", F.row_number().over(Window.partitionBy("_part").orderBy(order))
-    )
+    ranged = materialize(members.repartitionByRange(order).withColumn("_part", F.spark_partition_id()), "members")
+    local = ranged.withColumn("_n", F.row_number().over(Window.partitionBy("_part").orderBy(order)))
     sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.select(
         "_part",
         (F.sum("_size").over(Window.orderBy("_part")) - F.col("_size")).alias("_offset"),
     )
-    return local.join(F.broadcast(offsets), "_part").select(
+    return local.join(offsets, "_part").select(
         (base_col + F.col("_offset") + F.col("_n")).cast("long").alias("id"), key_name
     )
 
 
-def checked_broadcast(dim: DataFrame, max_members: int = MAX_BROADCAST_MEMBERS) -> DataFrame:
-    """Broadcast a dimension only when its member count is within the bound."""
-    if dim.count() <= max_members:
-        return F.broadcast(dim)
-    return dim
-
-
-def checked_dimensions(dims: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """``checked_broadcast`` applied to every dimension, the size checks running concurrently."""
-    from vaultline.plans.layers import run_layer
-
-    names = list(dims)
-    return dict(zip(names, run_layer([lambda n=n: checked_broadcast(dims[n]) for n in names])))
-
-
 def build_fact(
     report: DataFrame, dims: dict[str, DataFrame], null_safe: bool = True
 ) -> DataFrame:
     """Swap the report's five natural keys for dimension ids; carry ``is_vip`` and the amount.
 
-    ``dims`` should come through ``checked_dimensions`` so that only
-    dimensions of bounded size are broadcast.  ``null_safe=False`` reproduces
-    the original equality rule, under which report rows with a NULL key match
-    no member and drop out.
+    ``null_safe=False`` reproduces the original equality rule, under which
+    report rows with a NULL key match no member and drop out.
     """
     fact = report
     for name, column in DIMENSIONS.items():

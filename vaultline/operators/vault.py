@@ -69,30 +69,18 @@ class LinkSpec:
 
 
 def hub_rows(batch: DataFrame, spec: HubSpec) -> DataFrame:
-    """One row per key of the batch with its earliest ``load_date``."""
-    return (
-        batch.filter(spec.qualifies())
-        .groupBy(spec.pk, spec.key, "record_source")
-        .agg(F.min("load_date").alias("load_date"))
-        .select(*spec.columns)
-    )
+    """One row per key of the batch with its earliest ``load_date`` and the source that delivered it then."""
+    first = F.min(F.struct("load_date", "record_source")).alias("_first")
+    grouped = batch.filter(spec.qualifies()).groupBy(spec.pk, spec.key).agg(first)
+    return grouped.select("*", "_first.*").select(*spec.columns)
 
 
 def link_rows(batch: DataFrame, spec: LinkSpec) -> DataFrame:
     """One row per relationship of the batch with its first sighting."""
-    rows = batch.filter(spec.qualifies())
-    extra = [c for c in spec.columns if c not in (spec.pk, *spec.chosen, "load_date")]
-    if not spec.chosen:
-        grouped = rows.groupBy(spec.pk, *extra).agg(F.min("load_date").alias("load_date"))
-    else:
-        first = F.min(F.struct(F.col("load_date"), *[F.col(c) for c in spec.chosen]))
-        grouped = rows.groupBy(spec.pk, *extra).agg(first.alias("_first")).select(
-            spec.pk,
-            *extra,
-            F.col("_first.load_date").alias("load_date"),
-            *[F.col(f"_first.{c}").alias(c) for c in spec.chosen],
-        )
-    return grouped.select(*spec.columns)
+    at_first = ["load_date", *spec.chosen, *(["record_source"] if "record_source" in spec.columns else [])]
+    first = F.min(F.struct(*at_first)).alias("_first")
+    keys = [c for c in spec.columns if c not in at_first]
+    return batch.filter(spec.qualifies()).groupBy(*keys).agg(first).select("*", "_first.*").select(*spec.columns)
 
 
 def new_keys(candidates: DataFrame, stored: DataFrame, pk: str) -> DataFrame:

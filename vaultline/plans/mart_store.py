@@ -18,6 +18,7 @@ from vaultline.sources.storage import Warehouse
 
 REPORT = "payment_report"
 FACT = "payment_fact"
+QUARANTINE = "quarantined_payments"
 
 REPORT_SCHEMA = T.StructType(
     [
@@ -32,6 +33,15 @@ REPORT_SCHEMA = T.StructType(
     ]
 )
 
+QUARANTINE_SCHEMA = T.StructType(
+    [T.StructField(c, T.StringType()) for c in ("user_pk", "billing_period_pk", "pay_pk")]
+    + [
+        T.StructField("sum", T.DecimalType(18, 2)),
+        T.StructField("billing_period_key", T.StringType()),
+        T.StructField("run_year", T.IntegerType()),
+    ]
+)
+
 FACT_SCHEMA = T.StructType(
     [T.StructField(f"{n}_id", T.LongType()) for n in mart.DIMENSIONS]
     + [T.StructField("is_vip", T.BooleanType()), T.StructField("payment_sum", T.DecimalType(28, 2))]
@@ -68,6 +78,15 @@ class MartStore:
         stored = self.wh.read(REPORT, REPORT_SCHEMA).filter(F.col("run_year") == run_year).drop("run_year")
         return stored.orderBy(*[F.col(c).asc_nulls_last() for c in mart.REPORT_GROUP])
 
+    # payments the report leaves out
+    def write_quarantine(self, payments: DataFrame, run_year: int) -> None:
+        """Store the payments whose billing period is invalid; a re-run replaces them."""
+        _, left_out = mart.split_valid_periods(payments)
+        self.wh.replace_slices(QUARANTINE, left_out.withColumn("run_year", F.lit(int(run_year))), "run_year", [run_year])
+
+    def read_quarantine(self, run_year: int) -> DataFrame:
+        return self.wh.read(QUARANTINE, QUARANTINE_SCHEMA).filter(F.col("run_year") == run_year).drop("run_year")
+
     # dimensions
     def read_dimension(self, name: str) -> DataFrame:
         return self.wh.read(f"dim_{name}", dimension_schema(name))
@@ -90,13 +109,13 @@ class MartStore:
         self.write_report(report, run_year)
         stored_report = self.read_report(run_year)
         run_layer([lambda n=n: self.publish_dimension(n, stored_report) for n in mart.DIMENSIONS])
-        dims = mart.checked_dimensions({name: self.read_dimension(name) for name in mart.DIMENSIONS})
+        dims = {name: self.read_dimension(name) for name in mart.DIMENSIONS}
         self.wh.overwrite(FACT, mart.build_fact(stored_report, dims, null_safe=True))
 
     def fact_with_members(self) -> DataFrame:
         """The fact joined back to the natural keys of its five dimensions."""
         fact = self.read_fact()
-        dims = mart.checked_dimensions({name: self.read_dimension(name) for name in mart.DIMENSIONS})
+        dims = {name: self.read_dimension(name) for name in mart.DIMENSIONS}
         for name in mart.DIMENSIONS:
             dim = dims[name].select(
                 F.col("id").alias(f"{name}_id"), F.col(f"{name}_key").alias(mart.DIMENSIONS[name])

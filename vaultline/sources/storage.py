@@ -93,8 +93,10 @@ class Warehouse:
         """Year slices a table holds, from the listing of its files (no rows are read)."""
         try:
             files = self.spark.read.parquet(self.path(table)).inputFiles()
-        except AnalysisException:
-            return set()
+        except AnalysisException as exc:
+            if "PATH_NOT_FOUND" in str(exc):
+                return set()
+            raise
         prefix = f"{part_col}="
         return {
             int(part[len(prefix):]) for f in files for part in f.split("/") if part.startswith(prefix)

@@ -8,6 +8,8 @@ any row is read.
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -50,10 +52,6 @@ MDM_USER_SCHEMA = T.StructType(
     ]
 )
 
-# The column a small input is spread on: nearly unique, so no partition gets
-# a hot value, and narrow, so reading it costs little when a job does not.
-SPREAD_KEYS = {"stg_payment": "pay_doc_num", "stg_payment_late": "pay_doc_num", "mdm_user": "user_id"}
-
 SCHEMAS = {
     "stg_payment": STG_PAYMENT_SCHEMA,
     "stg_payment_late": STG_PAYMENT_LATE_SCHEMA,
@@ -73,48 +71,29 @@ def _shape(schema: T.StructType) -> list[tuple[str, str]]:
     return [(f.name.lower(), f.dataType.simpleString()) for f in schema.fields]
 
 
-def read_declared(
-    spark: SparkSession, path: str, schema: T.StructType, check: bool = True, spread_by: str | None = None
-) -> DataFrame:
+def read_declared(spark: SparkSession, path: str, schema: T.StructType, check: bool = True) -> DataFrame:
     """Read Parquet at ``path`` with ``schema``; reject files whose columns or types differ.
 
-    The check reads only Parquet footers (schema inference), never rows.
+    The check merges the footers of all files, never reading rows: a column
+    of another type or beyond the declared ones fails, in whichever file it is.
     """
     if check:
-        found = spark.read.parquet(path).schema
-        if _shape(found) != _shape(schema):
+        try:
+            found = spark.read.option("mergeSchema", True).parquet(path).schema
+        except (PySparkException, Py4JJavaError) as exc:
+            if "CANNOT_MERGE" not in str(exc):
+                raise
+            raise SchemaMismatch(f"{path}: its files differ in the type of a column") from exc
+        if sorted(_shape(found)) != sorted(_shape(schema)):
             raise SchemaMismatch(
                 f"{path}: expected {schema.simpleString()}, found {found.simpleString()}"
             )
-    df = spark.read.schema(schema).parquet(path)
-    return spread(df, spread_by) if spread_by else df
-
-
-def spread(df: DataFrame, by: str) -> DataFrame:
-    """Spread an input that arrives in fewer partitions than the cluster has cores.
-
-    One unsplittable file (a single Parquet row group) is scanned by one task,
-    and all work up to the first shuffle, hashing included, would run in it.
-    Hash-partitioning on one nearly unique column spreads the rows evenly
-    without the sort a round-robin repartition needs, keeps filters pushed
-    into the scan and reads one extra column at most.  Inputs of many files
-    already have enough partitions and are left as they are, so at scale this
-    is a no-op.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        partitions = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without access to the underlying RDDs keep the input as it is.
-        return df
-    if partitions < cores:
-        return df.repartition(cores, df[by])
-    return df
+    return spark.read.schema(schema).parquet(path)
 
 
 def read_input(spark: SparkSession, base_dir: str, name: str, check: bool = True) -> DataFrame:
     """Read one of the named warehouse inputs from ``base_dir``."""
-    return read_declared(spark, table_path(base_dir, name), SCHEMAS[name], check, SPREAD_KEYS[name])
+    return read_declared(spark, table_path(base_dir, name), SCHEMAS[name], check)
 
 
 def read_staging(spark: SparkSession, base_dir: str) -> DataFrame:
