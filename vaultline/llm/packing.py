@@ -13,6 +13,7 @@ import re
 from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import accumulate
 
 import numpy as np
@@ -105,18 +106,23 @@ class WordTokenizer:
         self.end = np.array([end], self.kind).tobytes()
         self.words = re.compile(f"[^{WHITE}]+")
         self.ids = Memo(
-            lambda words: [np.array(x.ids, self.kind).tobytes() for x in model.encode_batch(words, add_special_tokens=False)]
+            lambda words: [np.array(x.ids, self.kind).tobytes() for x in model.encode_batch_fast(words, add_special_tokens=False)],
+            size=250_000_000,
         )
 
     def __call__(self, texts: pd.Series) -> list[bytes]:
         return [ids + self.end for ids in by_parts(texts, self.words.findall, self.ids, b"".join)]
 
 
+#: A Python worker runs many tasks; the words it knows from one serve the next.
+kept_tokenizer = lru_cache(maxsize=1)(WordTokenizer)
+
+
 def tokenize(docs: DataFrame, tokenizer: bytes, end: int, size: int) -> DataFrame:
     """Ids of each document, with its rank in its task among documents with a rest of equal length."""
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, part = WordTokenizer(tokenizer, end), TaskContext.get().partitionId()
+        encoder, part = kept_tokenizer(tokenizer, end), TaskContext.get().partitionId()
         width, rests, fulls = np.dtype(encoder.kind).itemsize, defaultdict(int), defaultdict(int)
         for batch in batches:
             rows = []
