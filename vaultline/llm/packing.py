@@ -114,8 +114,10 @@ class WordTokenizer:
         return [ids + self.end for ids in by_parts(texts, self.words.findall, self.ids, b"".join)]
 
 
-#: A Python worker runs many tasks; the words it knows from one serve the next.
-kept_tokenizer = lru_cache(maxsize=1)(WordTokenizer)
+@lru_cache(maxsize=1)
+def kept_tokenizer(file: bytes, end: int) -> WordTokenizer:
+    """A Python worker runs many tasks; the words it knows from one serve the next."""
+    return WordTokenizer(file, end)
 
 
 def tokenize(docs: DataFrame, tokenizer: bytes, end: int, size: int) -> DataFrame:
