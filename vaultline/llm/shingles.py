@@ -44,6 +44,8 @@ def linked(pairs: DataFrame, sets: DataFrame, percent: int, kind: str = "u8") ->
     @F.pandas_udf("boolean")
     def alike(a: pd.Series, b: pd.Series) -> pd.Series:
         def test(a: bytes, b: bytes) -> bool:
+            if a == b:
+                return True
             a, b = np.frombuffer(a, kind), np.frombuffer(b, kind)
             both = len(a) + len(b) - len(np.union1d(a, b))
             return 100 * both >= percent * (len(a) + len(b) - both)
