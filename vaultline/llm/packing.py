@@ -105,10 +105,14 @@ class WordTokenizer:
         self.kind = "<u2" if model.get_vocab_size() <= 1 << 16 else "<u4"
         self.end = np.array([end], self.kind).tobytes()
         self.words = re.compile(f"[^{WHITE}]+")
-        self.ids = Memo(
-            lambda words: [np.array(x.ids, self.kind).tobytes() for x in model.encode_batch_fast(words, add_special_tokens=False)],
-            size=250_000_000,
-        )
+
+        def encode(words: list[str]) -> Iterator[bytes]:
+            # The library's results are large until only their ids are kept.
+            for start in range(0, len(words), 1000):
+                for found in model.encode_batch_fast(words[start : start + 1000], add_special_tokens=False):
+                    yield np.array(found.ids, self.kind).tobytes()
+
+        self.ids = Memo(encode)
 
     def __call__(self, texts: pd.Series) -> list[bytes]:
         return [ids + self.end for ids in by_parts(texts, self.words.findall, self.ids, b"".join)]
