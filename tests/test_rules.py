@@ -37,7 +37,6 @@ def _report(spark, payments, customers, every_version=False):
     flat = mart.payments_with_period(
         link_rows(batch, model.LINK_ACCOUNT_PAY),
         hub_rows(batch, model.HUB_BILLING_PERIOD),
-        hub_rows(batch, model.HUB_USER),
         versions,
     )
     master = mart.stamp_master_data(spark.createDataFrame(customers, MDM_USER_SCHEMA))

@@ -24,7 +24,7 @@ def vault_payments(spark: SparkSession, base_dir: str, every_version: bool = Fal
     By default each payment carries its current version; ``every_version``
     carries one row per history row, as the original report joined them.
     """
-    # The hashed batch feeds four vault tables; hash it once.
+    # The hashed batch feeds three vault tables; hash it once.
     columns = {"user_key", "billing_period_key", "account_key", "pay_doc_type_key", "pay_doc_num_key"}
     columns |= {c for spec in (model.LINK_ACCOUNT_PAY, model.SAT_PAY) for c in spec.columns}
     columns |= {"user_pk", "billing_period_pk", "record_source"}
@@ -34,8 +34,7 @@ def vault_payments(spark: SparkSession, base_dir: str, every_version: bool = Fal
     versions = history if every_version else latest_versions(history, model.SAT_PAY, ties=False)
     return mart.payments_with_period(
         link_rows(batch, model.LINK_ACCOUNT_PAY),
-        hub_rows(batch, model.HUB_BILLING_PERIOD),
-        hub_rows(batch, model.HUB_USER),
+        materialize(hub_rows(batch, model.HUB_BILLING_PERIOD), "billing-periods"),
         versions,
     )
 
@@ -79,7 +78,7 @@ def payment_report_every_version(spark: SparkSession, base_dir: str) -> DataFram
 
 def _dimension(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     store = MartStore(spark, common.work_root(spark, f"dim-{name}"))
-    store.publish_dimension(name, report(spark, base_dir))
+    store.publish_dimension(name, materialize(report(spark, base_dir), "report"))
     return store.read_dimension(name)
 
 
@@ -110,7 +109,7 @@ def dim_registration_year(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def dimension_delta_literal(spark: SparkSession, base_dir: str, through_year: int = 2016) -> DataFrame:
     """District values a mart run adds under the original rule, where NULL never matches."""
-    full = report(spark, base_dir)
+    full = materialize(report(spark, base_dir), "report")
     members = mart.dimension_members(full, "district", "district_key")
     stored = mart.dimension_members(full.filter(F.col("year") <= through_year), "district", "district_key")
     return mart.dimension_delta(members, stored, "district_key", null_safe=False)
@@ -158,10 +157,13 @@ def reconcile_fact_report(spark: SparkSession, base_dir: str) -> DataFrame:
     def rows(df: DataFrame) -> F.Column:
         return df.agg(F.count(F.lit(1))).scalar()
 
-    # One row of scalar subqueries: nothing is collected to the driver.
-    return spark.range(1).select(
-        rows(flat).alias("payments"),
-        total(flat, 28).alias("payments_total"),
+    # The payments are read once; scalar subqueries add the rest to their row.
+    counted = flat.agg(
+        F.count(F.lit(1)).alias("payments"), F.sum("payment_sum").cast("decimal(28,2)").alias("payments_total")
+    )
+    return counted.select(
+        "payments",
+        "payments_total",
         rows(full).alias("report_rows"),
         total(full, 38).alias("report_total"),
         rows(fact).alias("fact_rows"),
@@ -208,9 +210,9 @@ def payment_report_by_run(spark: SparkSession, base_dir: str) -> DataFrame:
     A run in year R sees the payments loaded up to R at their newest version
     loaded up to R, and the customers registered up to R.  Each history row
     is valid for the runs from its load year until the next version's load
-    year, so it is expanded to at most eight runs (a fan-out bounded by the
-    number of runs, not by the data), summed per (customer, billing year,
-    run) before master data is joined.  The 2020 run equals ``payment_report``.
+    year.  Payments are summed per customer, billing year and validity span;
+    only these sums are expanded to the runs, at most eight.  The 2020 run
+    equals ``payment_report``.
     """
     last = common.PAYMENT_YEARS[1]
     spec = model.SAT_PAY
@@ -225,24 +227,17 @@ def payment_report_by_run(spark: SparkSession, base_dir: str) -> DataFrame:
         "valid_to", F.coalesce(F.year(F.lead("load_date").over(w)) - 1, F.lit(last))
     )
     valid_from, valid_to = F.col("valid_from"), F.col("valid_to")
-    runs = spans.select(
-        "pay_pk",
-        "sum",
-        F.explode(
-            F.when(valid_to >= valid_from, F.sequence(valid_from, valid_to)).otherwise(F.array().cast("array<int>"))
-        ).alias("run_year"),
-    )
     payments = mart.payments_with_period(
         link_rows(batch, model.LINK_ACCOUNT_PAY),
-        hub_rows(batch, model.HUB_BILLING_PERIOD),
-        hub_rows(batch, model.HUB_USER),
-        runs,
-        carry=("run_year",),
+        materialize(hub_rows(batch, model.HUB_BILLING_PERIOD), "billing-periods"),
+        spans.where(valid_to >= valid_from),
+        carry=("valid_from", "valid_to"),
     )
     valid, _ = mart.split_valid_periods(payments)
     per_customer = valid.groupBy(
-        "user_pk", "run_year", billing_year("billing_period_key").alias("year")
+        "user_pk", "valid_from", "valid_to", billing_year("billing_period_key").alias("year")
     ).agg(F.sum("sum").alias("payment_sum"))
+    per_run = per_customer.withColumn("run_year", F.explode(F.sequence(valid_from, valid_to)))
     master = checked_master(spark, base_dir).select(
         "user_pk",
         "legal_type",
@@ -251,7 +246,7 @@ def payment_report_by_run(spark: SparkSession, base_dir: str) -> DataFrame:
         F.year("registered_at").cast("int").alias("registration_year"),
         "is_vip",
     )
-    joined = per_customer.join(master, "user_pk").filter(F.col("registration_year") <= F.col("run_year"))
+    joined = per_run.join(master, "user_pk").filter(F.col("registration_year") <= F.col("run_year"))
     return joined.groupBy("run_year", *mart.REPORT_GROUP).agg(
         F.sum("payment_sum").cast("decimal(28,2)").alias("payment_sum")
     ).select(F.col("run_year").cast("int").alias("run_year"), *mart.REPORT_GROUP, "payment_sum")

@@ -7,8 +7,7 @@ Scale notes
       result meets master data.  The per-payment flat view relies on adaptive
       skew-join splitting for the same join.
     * Dimensions hold the distinct values of low-cardinality report columns.
-      They are broadcast only after their size is checked against a bound;
-      above it the fact falls back to a shuffled join.
+      Their joins carry no hints; Spark broadcasts those it measures as small.
 """
 
 from __future__ import annotations
@@ -72,23 +71,22 @@ def require_unique_customers(master: DataFrame) -> None:
 def payments_with_period(
     link_pay: DataFrame,
     hub_billing_period: DataFrame,
-    hub_user: DataFrame,
     versions: DataFrame,
     carry: tuple[str, ...] = (),
 ) -> DataFrame:
     """Each linked payment with its billing period key and the amount of ``versions``.
 
     ``versions`` is one or more satellite rows per ``pay_pk``; passing every
-    history row reproduces the original report's double counting.  The user
-    hub only confirms that the payer is a known customer.  ``carry`` names
-    further columns of ``versions`` to keep.
+    history row reproduces the original report's double counting.  ``carry``
+    names further columns of ``versions`` to keep.  Pass the billing period hub
+    as a stored table: Spark then knows that it is small and broadcasts it,
+    instead of dealing all payments out by a hundred periods.
     """
     periods = hub_billing_period.select("billing_period_pk", "billing_period_key")
     return (
         link_pay.select("pay_pk", "user_pk", "billing_period_pk")
         .join(versions.select("pay_pk", "sum", *carry), "pay_pk")
         .join(periods, "billing_period_pk")
-        .join(hub_user.select("user_pk"), "user_pk", "left_semi")
     )
 
 

@@ -17,10 +17,11 @@ Two change rules are provided.
     rows whatever their date.  Superseded values are re-inserted on every run
     under this rule, which is why the repeatable rule exists.
 
-Scale: both rules first reduce the batch to distinct rows, which collapses
-repeated payments of a hot customer to one row per distinct payload and date,
-before the per-key window.  "Newest per key" filters are planned by Spark as
-a window group limit that also runs before the shuffle.
+Scale: one key can have a great many rows, such as all payments without a
+document number.  The repeatable rule therefore orders only a summary of each
+key's rows, one for each load time and validity date, and finds the changes by
+a join that Spark can split.  The newest rows of a key are found by a grouped
+maximum, or by a window group limit where one row is wanted.
 """
 
 from __future__ import annotations
@@ -90,9 +91,8 @@ def latest_versions(
     """
     rows = sat if as_of is None else sat.filter(F.col("load_date") <= as_of)
     if ties:
-        w = Window.partitionBy(spec.key).orderBy(F.col("load_date").desc())
-        ranked = rows.withColumn("_rank", F.rank().over(w))
-        return ranked.filter(F.col("_rank") == 1).drop("_rank")
+        newest = rows.groupBy(spec.key).agg(F.max("load_date").alias("load_date"))
+        return rows.join(newest, [spec.key, "load_date"], "left_semi")
     w = Window.partitionBy(spec.key).orderBy(*spec.history_order_desc())
     ranked = rows.withColumn("_rank", F.row_number().over(w))
     return ranked.filter(F.col("_rank") == 1).drop("_rank")
@@ -107,29 +107,43 @@ def satellite_changes(
     satellite as stored before the batch's first load time, or ``None`` for
     an empty satellite.  Only the last prior row of each key takes part.
     """
-    rows = satellite_rows(batch, spec).withColumn("_new", F.lit(True))
-    if prior is not None:
-        # Only keys of the batch need a predecessor: restrict the stored history
-        # to them before looking for each key's last row.
-        touched = prior.select(*spec.columns).join(rows.select(spec.key).distinct(), on=spec.key, how="left_semi")
-        last = latest_versions(touched, spec, ties=False)
-        rows = rows.unionByName(last.withColumn("_new", F.lit(False)))
-    return _changes(rows, spec)
-
+    rows = satellite_rows(batch, spec)
+    if prior is None:
+        return change_rows(rows, spec)
+    # Only keys of the batch need a predecessor: restrict the stored history
+    # to them before looking for each key's last row.
+    touched = prior.select(*spec.columns).join(rows.select(spec.key).distinct(), on=spec.key, how="left_semi")
+    return change_rows(rows, spec, touched)
 
-def change_rows(rows: DataFrame, spec: SatelliteSpec) -> DataFrame:
-    """The history of a set of distinct satellite rows: the rows whose hash diff differs
-    from their predecessor's in history order (every key's first row included)."""
-    return _changes(rows.select(*spec.columns).withColumn("_new", F.lit(True)), spec)
 
+def change_rows(rows: DataFrame, spec: SatelliteSpec, prior: DataFrame | None = None) -> DataFrame:
+    """The rows whose hash diff differs from their predecessor's in history order.
 
-def _changes(rows: DataFrame, spec: SatelliteSpec) -> DataFrame:
-    w = Window.partitionBy(spec.key).orderBy(*spec.history_order())
-    prev = F.lag(spec.hashdiff).over(w)
-    changed = rows.withColumn("_prev", prev).filter(
-        F.col("_new") & ~F.col(spec.hashdiff).eqNullSafe(F.col("_prev"))
+    The first row of a key follows the key's last ``prior`` row, and counts as a change if there is none.
+    """
+    moment = [spec.key, "load_date", "effective_from"]
+    value = F.coalesce(spec.hashdiff, F.lit("")).alias("_value")
+    # Of rows with one hash diff at one moment, the first stays.
+    nulls_last = [x for c in spec.tiebreak for x in (F.col(c).isNull().alias(f"_no_{c}"), F.col(c))]
+    others = [c for c in spec.columns if c not in (*moment, spec.hashdiff, *spec.tiebreak)]
+    first = F.min(F.struct(*nulls_last, *others)).alias("_first")
+    distinct = rows.groupBy(*moment, spec.hashdiff).agg(first).select(*moment, spec.hashdiff, "_first.*").select(*spec.columns)
+
+    # Within a moment all hash diffs differ, so only its least one can repeat the moment before.
+    moments = rows.select(*moment, value).groupBy(*moment).agg(F.min("_value").alias("_least"), F.max("_value").alias("_most"))
+    if prior is not None:
+        last = prior.groupBy(spec.key).agg(F.max(F.struct("load_date", "effective_from", value)).alias("_last"))
+        moments = moments.unionByName(
+            last.select(spec.key, "_last.*").withColumnsRenamed({"_value": "_least"}).withColumn("_most", F.col("_least"))
+        )
+    before = F.lag("_most").over(Window.partitionBy(spec.key).orderBy("load_date", "effective_from"))
+    repeats = moments.withColumn("_before", before).where("_least = _before").select(
+        *[F.col(c).alias(f"_{c}") for c in moment], "_least"
     )
-    return changed.select(*spec.columns)
+    same = F.coalesce(spec.hashdiff, F.lit("")) == F.col("_least")
+    for c in moment:
+        same = same & F.col(c).eqNullSafe(F.col(f"_{c}"))
+    return distinct.join(repeats, same, "left_anti")
 
 
 def satellite_delta(
@@ -153,13 +167,7 @@ def satellite_delta(
     )
     if bounded:
         u = u.filter(F.col("load_date") <= s.agg(F.max("load_date")).scalar())
-    w = Window.partitionBy(spec.key).orderBy(F.col("load_date").desc())
-    latest = (
-        u.withColumn("_rank", F.rank().over(w))
-        .filter(F.col("_rank") == 1)
-        .select(spec.key, spec.hashdiff)
-        .distinct()
-    )
+    latest = latest_versions(u, spec).select(spec.key, spec.hashdiff).distinct()
     return s.distinct().join(latest, on=[spec.key, spec.hashdiff], how="left_anti")
 
 
