@@ -24,8 +24,11 @@ def words_of(line: str) -> Column:
 
 
 def all_lines(docs: DataFrame) -> DataFrame:
-    """doc_id, line_no (from 0) and line for every line that is not blank."""
-    lines = docs.select("doc_id", F.posexplode(F.split(F.replace("text", F.lit("\r"), F.lit("")), "\n")).alias("line_no", "line"))
+    """doc_id, line_no (from 0) and line, its white space as spaces, for every line that is not blank."""
+    text = F.col("text")
+    for space in "\t\x0b\x0c\r":
+        text = F.replace(text, F.lit(space), F.lit(" "))
+    lines = docs.select("doc_id", F.posexplode(F.split(text, "\n")).alias("line_no", "line"))
     return lines.where(F.length(F.trim("line")) > 0)
 
 
@@ -102,7 +105,7 @@ def near_lines(lines: DataFrame) -> DataFrame:
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """Every line that repeats an earlier one: doc_id, line_no, kept_doc_id, kept_line_no, exact.
 
-    Lines are compared by their words, in lower case, which spaces separate.
+    Lines are compared by their words, in lower case, which white space of ASCII separates.
     Lines of at least LEAST_WORDS words also repeat one that differs in a
     single word.  Earlier means a smaller doc_id, then a smaller line_no (from 0).
 
