@@ -3,7 +3,8 @@
 A line's deletion neighbourhood is what remains of it around each gap, where a
 gap replaces one word or none.  Two lines differ by at most one word exactly
 if they share a remainder with the gap at the same place.  All lines that share
-one are alike, so each needs comparing with the earliest of them only.
+one are alike, so each needs comparing with the earliest of them only.  In short
+lines a word is much, so their characters take the place of words.
 
 Everything here is built from DataFrame functions.
 """
@@ -15,14 +16,23 @@ from pyspark.sql import functions as F
 
 from vaultline.sources.storage import materialize
 
-#: Shorter lines are removed only where all words are equal.
+#: Lines of fewer words may differ by one character in place of one word.
 LEAST_WORDS = 10
+#: Short lines of fewer characters are removed only where all words are equal.
+LEAST_CHARACTERS = 20
 
 
 def words_of(line: str) -> Column:
     return F.array_remove(F.split(F.lower(line), " "), "")
 
 
+def units_of(words: str) -> Column:
+    """What lines may differ in one of: words, or characters in short lines; none in the shortest."""
+    line = F.array_join(words, " ")
+    short = F.when(F.length(line) >= LEAST_CHARACTERS, F.split(line, "")).otherwise(F.array().cast("array<string>"))
+    return F.when(F.size(words) >= LEAST_WORDS, F.col(words)).otherwise(short)
+
+
 def all_lines(docs: DataFrame) -> DataFrame:
     """doc_id, line_no (from 0) and line, its white space as spaces, for every line that is not blank."""
     text = F.col("text")
@@ -33,14 +43,14 @@ def all_lines(docs: DataFrame) -> DataFrame:
 
 
 def half_keys(words: str, end: bool) -> Column:
-    """Hashes of the first or last half, for the line's own number of words and for one less.
+    """Hashes of the first or last half, for the line's own number of words or characters and for one less.
 
-    Of two lines that differ by one word, one half of the shorter is whole in both.
+    Of two lines that differ by one, one half of the shorter is whole in both.
     """
     size = F.size(words)
     halves = [(shorter, F.floor(shorter / 2).cast("int")) for shorter in (size, size - 1)]
     keys = [F.xxhash64(F.lit(end), n, F.slice(words, size - half + 1 if end else F.lit(1), half)) for n, half in halves]
-    return F.when(size >= LEAST_WORDS, F.array(*keys))
+    return F.when(size > 0, F.array(*keys))
 
 
 def sharing_halves(places: DataFrame) -> DataFrame:
@@ -90,7 +100,7 @@ def near_lines(lines: DataFrame) -> DataFrame:
     """For each line with an earlier one at most one word away: the places of both, as first and near.
 
     ``lines`` has distinct lines by their first place (doc_id, line_no), their
-    words, and ids that grow with the place.
+    words (characters of short ones), and ids that grow with the place.
     """
     gaps = remainders(lines)
     earliest = gaps.groupBy("remainder").agg(F.min("id").alias("kept"), F.max("id").alias("last")).where("kept < last")
@@ -107,7 +117,8 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 
     Lines are compared by their words, in lower case, which white space of ASCII separates.
     Lines of at least LEAST_WORDS words also repeat one that differs in a
-    single word.  Earlier means a smaller doc_id, then a smaller line_no (from 0).
+    single word, and shorter ones of at least LEAST_CHARACTERS characters one
+    that differs in a single character.  Earlier means a smaller doc_id, then a smaller line_no (from 0).
 
     ``docs`` needs doc_id and text; other columns are ignored.  Null, empty
     and blank lines never repeat anything.  Rows with the same doc_id count as
@@ -117,8 +128,8 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     split = lines.select("doc_id", "line_no", words_of("line").alias("words"))
     # 128 bits stand for the words of a line.
     keys = [F.xxhash64("words").alias("key"), F.xxhash64(F.lit(1), "words").alias("more")]
-    halves = [half_keys("words", False).alias("starts"), half_keys("words", True).alias("ends")]
-    places = materialize(split.select("doc_id", "line_no", *keys, *halves), "lines")
+    halves = [half_keys("units", False).alias("starts"), half_keys("units", True).alias("ends")]
+    places = materialize(split.withColumn("units", units_of("words")).select("doc_id", "line_no", *keys, *halves), "lines")
     first = materialize(places.groupBy("key", "more").agg(F.min(F.struct("doc_id", "line_no")).alias("first")), "first-lines")
 
     wanted = first.join(sharing_halves(places), "key").select("first.*", "start", "end").dropDuplicates(["doc_id", "line_no"])
@@ -126,7 +137,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     numbered = candidates.select(
         "doc_id", "line_no", "start", "end", words_of("line").alias("words"), F.monotonically_increasing_id().alias("id")
     )
-    near = near_lines(materialize(numbered, "near-lines"))
+    near = near_lines(materialize(numbered.withColumn("words", units_of("words")), "near-lines"))
 
     repeats = places.select("doc_id", "line_no", "key", "more").join(first.join(near, "first", "left"), ["key", "more"])
     return (
