@@ -110,6 +110,20 @@ def test_fingerprints_of_edited_texts_are_nearer_than_of_others(spark):
     assert near[0] == 1 and near[1] > 0.8 and max(near[2:]) < 0.3
 
 
+def test_fingerprints_of_repeated_lines_keep_enough_chunks(spark):
+    chance = random.Random(12)
+    other = " ".join("".join(chance.choices("abcdefgh", k=4)) for _ in range(2000))
+    rows = []
+    for count in (64, 100, 1000):
+        text = "one line that is said again\n" * count
+        half = len(text) // 2
+        edited = text[:half] + (other * 10)[: len(text) - half]
+        rows.append((piecewise_hash.fingerprint(text), piecewise_hash.fingerprint(edited)))
+    assert all(len(part) >= 8 for row in rows for prints in row for part in prints.split(":")[1:])
+    near = spark.createDataFrame(rows, "a string, b string").select(piecewise_hash.likeness("a", "b")).collect()
+    assert all(0.2 <= row[0] < 1 for row in near), near
+
+
 def test_languages_are_told_apart_on_held_out_texts(spark, data_root):
     docs = spark.read.parquet(os.path.join(data_root, "sf0.001", "documents.parquet"))
     pieces = language_id.vocabulary(vocabulary_file("piece_bpe_32k.model"))

@@ -4,7 +4,8 @@ A rolling hash over seven bytes decides where a chunk ends, so an edit moves
 no border but those next to it.  Each chunk gives one character.  The block
 size is the smallest power of two at which a text has at most 64 chunks; a
 second signature, at twice that size, makes texts of neighbouring sizes
-comparable.  Likeness is the edit distance of signatures of one block size.
+comparable.  Where text repeats itself, all its borders can vanish at one size;
+chunks are joined in pairs there instead.  Likeness is the edit distance of signatures of one block size.
 """
 
 from __future__ import annotations
@@ -22,6 +23,8 @@ from vaultline.sources.storage import materialize
 
 WINDOW = 7
 CHUNKS = 64
+#: So many chunks in a row lose their borders at once only in text that repeats itself.
+REPEATED = 16
 ALPHABET = np.frombuffer(b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/", "S1")
 
 
@@ -42,9 +45,19 @@ def fingerprint(text: str) -> str:
     #: 2 * size - 1 for the largest block size whose chunks end here.
     ends = (hashes ^ (hashes + np.uint32(1))).astype(np.uint64)
 
-    def signature(size: int) -> str:
+    def chunks(size: int) -> np.ndarray:
         starts = np.concatenate(([0], np.flatnonzero(ends >= np.uint64(2 * size - 1)) + 1))
-        starts = starts[starts < len(hashes)]
+        return starts[starts < len(hashes)]
+
+    def coarser(starts: np.ndarray, size: int) -> np.ndarray:
+        """The chunks of a size, where ``starts`` are those of half of it."""
+        kept = ends[starts - 1] >= np.uint64(2 * size - 1)
+        kept[:1] = True
+        gaps = np.diff(np.append(np.flatnonzero(kept), len(starts)))
+        place = np.arange(len(starts)) - np.repeat(np.flatnonzero(kept), gaps)
+        return starts[kept | (np.repeat(gaps >= REPEATED, gaps) & (place % 2 == 0))]
+
+    def signature(starts: np.ndarray) -> str:
         if not len(starts):
             return ""
         # The windows' hashes hold the order of bytes, so their sum tells what the chunk holds.
@@ -52,7 +65,15 @@ def fingerprint(text: str) -> str:
         return ALPHABET[(sums >> np.uint64(58)).astype(int)].tobytes().decode()
 
     size = 1 if len(ends) < CHUNKS else int(np.partition(ends, -CHUNKS)[-CHUNKS]) + 1
-    return f"{size}:{signature(size)}:{signature(2 * size)}"
+    starts, larger = chunks(size), chunks(2 * size)
+    few = size > 1 and len(starts) < CHUNKS // 8
+    if few or len(larger) and np.diff(np.append(larger, len(hashes))).max() > REPEATED * 2 * size:
+        size, starts = 1, chunks(1)
+        while len(starts) > CHUNKS:
+            size *= 2
+            starts = coarser(starts, size)
+        larger = coarser(starts, 2 * size)
+    return f"{size}:{signature(starts)}:{signature(larger)}"
 
 
 def likeness(a: str | Column, b: str | Column) -> Column:
