@@ -5,8 +5,23 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vaultline.llm import byte_pairs, language_id, line_dedup, packing, passage_dedup, piecewise_hash, posting_lists, quality, shingle_join, token_counts
+from vaultline.llm import (
+    byte_pairs,
+    hard_negatives,
+    importance,
+    language_id,
+    line_dedup,
+    packing,
+    passage_dedup,
+    piecewise_hash,
+    posting_lists,
+    quality,
+    shingle_join,
+    token_counts,
+)
+from vaultline.llm.digest_index import DigestIndex
 from vaultline.llm.inputs import table, vocabulary_file
+from vaultline.sources.storage import new_work_root
 
 
 def hashed_fold(folds: int) -> Column:
@@ -86,3 +101,20 @@ def find_repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
 def find_nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
     """The five nearest embeddings to every fiftieth one."""
     return posting_lists.nearest(table(spark, base_dir, "embeddings"), "vec_id % 50 = 0")
+
+
+def find_exact_copies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Add all documents to a new digest index; which one stays of those with the same text."""
+    decided = DigestIndex(spark, new_work_root(spark, "digest-index")).add(table(spark, base_dir, "documents"))
+    return decided.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def draw_like_benchmark(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Weigh all documents by their likeness to the benchmark's texts, and draw a twentieth of the longer ones."""
+    return importance.resample(table(spark, base_dir, "documents"), table(spark, base_dir, "benchmark"))
+
+
+def mine_hard_negatives(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hard negatives for every hundredth embedding, a seventh of the labels being moved on to the next."""
+    moved = F.expr("if(vec_id % 7 = 0, (label + 1) % 10, label)")
+    return hard_negatives.mine(table(spark, base_dir, "embeddings").withColumn("label", moved), "vec_id % 100 = 0")
