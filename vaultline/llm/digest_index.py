@@ -61,7 +61,8 @@ class DigestIndex:
         """
         digests = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.unhex(F.sha2(folded("text"), 256)).alias("digest"))
         digests = materialize(digests, "digests")
-        groups = digests.groupBy("digest").agg(F.max("doc_id").alias("doc_id"), F.count("*").alias("group_size"))
+        # Stored too, or Spark would join the documents first and only then combine a text's copies.
+        groups = materialize(digests.groupBy("digest").agg(F.max("doc_id").alias("doc_id"), F.count("*").alias("group_size")), "distinct-digests")
 
         new = groups.join(self.read().select("digest").hint("merge"), "digest", "left_anti")
         new.select("digest", "doc_id").write.insertInto(self.table)
