@@ -24,7 +24,7 @@ def test_yearly_commands_build_the_published_report(spark, small):
 def test_the_next_yearly_call_finishes_a_run_that_stopped(spark, small):
     from pyspark.sql import functions as F
 
-    from vaultline.plans.payment_vault import ODS, ODS_SCHEMA, PaymentWarehouse
+    from vaultline.plans.payment_vault import ODS, PaymentWarehouse
 
     warehouse = new_work_root(spark, "cli-resume")
     spark.conf.set("spark.vaultline.input_dir", small)
@@ -32,9 +32,8 @@ def test_the_next_yearly_call_finishes_a_run_that_stopped(spark, small):
     try:
         run(["backfill", "2013", "2015"], spark)
         vault = PaymentWarehouse(spark, f"{warehouse}/vault")
-        # A 2016 run that died after clearing its operational slice.
-        vault.log_run(2016, "started")
-        vault.wh.clear_slice(ODS, ODS_SCHEMA, "period_year", 2016)
+        # A 2016 run that died after writing its operational slice.
+        vault.store.begin([2016]).replace(vault.table(ODS), vault.read(ODS).limit(0), [2016])
         assert run(["resume"], spark) == {"resumed": [2016]}
         assert vault.incomplete_years() == []
         assert vault.read(ODS).filter(F.col("period_year") == 2016).count() > 0

@@ -18,7 +18,7 @@ from vaultline.operators.staging import (
 )
 from vaultline.plans.master_data import ODS_MDM, ODS_MDM_SCHEMA, MasterDataStore
 from vaultline.plans.model import schema_of
-from vaultline.plans.payment_vault import HASHED, ODS, PaymentWarehouse
+from vaultline.plans.payment_vault import HASHED, HASHED_SCHEMA, ODS
 from vaultline.sources.storage import Warehouse, materialize
 from vaultline.sources.tables import PAYMENT_COLUMNS
 
@@ -133,11 +133,11 @@ FROM (SELECT DISTINCT phone, pay_date, "sum" FROM stg_payment) p
 
 def hash_payment_batch(spark: SparkSession, base_dir: str, year: int = 2016) -> DataFrame:
     """One year's hashed batch, written as the year's slice of the hashed store and read back."""
-    pw = PaymentWarehouse(spark, common.work_root(spark, "hash-batch"))
+    files = Warehouse(spark, common.work_root(spark, "hash-batch"))
     rows = periods.select_period(common.staging(spark, base_dir), "pay_date", year)
     batch = hash_batch(rows, load_date=year_start(year)).withColumn("period_year", F.lit(year))
-    pw.wh.replace_slices(HASHED, batch, "period_year", [year])
-    return pw.read(HASHED).drop("period_year")
+    files.replace_slices(HASHED, batch, "period_year", [year])
+    return files.read(HASHED, HASHED_SCHEMA).drop("period_year")
 
 
 HASH_PAYMENT_BATCH_SQL = f"""

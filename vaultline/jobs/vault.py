@@ -14,25 +14,21 @@ from vaultline.operators.staging import hash_payment_batch
 from vaultline.operators.vault import HubSpec, LinkSpec, hub_delta, hub_rows, link_delta, link_rows
 from vaultline.plans import model
 from vaultline.plans.master_data import MasterDataStore
-from vaultline.plans.payment_vault import PaymentWarehouse, counts_frame
-from vaultline.sources.storage import materialize
+from vaultline.plans.payment_vault import PaymentWarehouse, by_load_year, counts_frame
+from vaultline.sources.storage import Warehouse, materialize
 from vaultline.sources.tables import PAYMENT_COLUMNS
 
 ALL_YEARS = common.PAYMENT_YEARS
 
 
-def _with_load_year(df: DataFrame) -> DataFrame:
-    return df.withColumn("load_year", F.year("load_date").cast("int"))
-
-
 def build_table(spark: SparkSession, base_dir: str, spec: HubSpec | LinkSpec) -> DataFrame:
     """Build one hub or link from every loaded year in one pass, append-only, and read it back."""
-    pw = PaymentWarehouse(spark, common.work_root(spark, spec.name))
+    files, schema = Warehouse(spark, common.work_root(spark, spec.name)), model.schema_of(spec.columns)
     batch = common.loaded_batch(spark, base_dir)
-    stored = pw.vault_table(spec.name)
+    stored = files.read(spec.name, schema)
     delta = hub_delta(batch, stored, spec) if isinstance(spec, HubSpec) else link_delta(batch, stored, spec)
-    pw.wh.append(spec.name, _with_load_year(delta), "load_year")
-    return pw.vault_table(spec.name)
+    files.append(spec.name, by_load_year(delta), "load_year")
+    return files.read(spec.name, schema).drop("load_year")
 
 
 def hub_user_full(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -1,23 +1,27 @@
-"""The payment warehouse pipeline: yearly loads, one-pass backfill, reloads and resume.
+"""The payment warehouse pipeline: yearly loads, one-pass backfill, reloads, late rows, withdrawal and resume.
 
 A yearly run for year ``Y`` (logical load time ``Y-01-01 00:00:00``):
 
-1. replace ``Y``'s slice of ``ods_payment`` with the staging rows paid in ``Y``;
-2. replace ``Y``'s slice of ``ods_payment_hashed`` with that slice, keyed and hashed;
-3. append to each hub, then each link, the keys first seen in ``Y``;
-4. rebuild each satellite's slices from ``Y`` on (repeatable rule), or append
-   the original rule's delta (first-version warehouse).
-
-Every step is repeatable, so a run that stops midway is finished by running
-it again; a run log records which years started and which finished.  For
-scheduled runs the load time is a function of the payment year, so many
-years can be loaded by one job (``backfill``) with exactly the rows yearly
-runs in order would write.
+1. replaces ``Y``'s slice of ``ods_payment`` with the staging rows paid in ``Y``;
+2. replaces ``Y``'s slice of ``ods_payment_hashed`` with that slice, keyed and hashed;
+3. adds to each hub, then each link, the keys first seen in ``Y``;
+4. adds to each satellite the changes of ``Y`` (repeatable rule), or the
+   original rule's delta (first-version warehouse).
+
+All of it becomes visible at once, when the run commits (see ``sources.runs``):
+readers never see half a load, and a run that dies leaves the old state.  The
+run log also says which years started and never finished, for ``resume``.
+
+If later rows are stored already, only the satellite keys whose rows a run
+changes are worked out anew, from the run's year on.  The others are neither
+read nor written.  For scheduled runs the load time is a function of the payment
+year, so many years can be loaded by one job (``backfill``) with exactly the
+rows yearly runs in order would write.
 """
 
 from __future__ import annotations
 
-import time
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,27 +29,20 @@ from pyspark.sql import types as T
 
 from vaultline.functions.keys import year_start
 from vaultline.operators.periods import select_years, with_year
-from vaultline.operators.satellites import SatelliteSpec, satellite_changes, satellite_delta
-from vaultline.operators.staging import HASHED_COLUMNS, hash_payment_batch
-from vaultline.operators.vault import hub_delta, link_delta
+from vaultline.operators.satellites import SatelliteSpec, satellite_changes, satellite_delta, satellite_rows
+from vaultline.operators.staging import HASHED_COLUMNS, RECORD_SOURCE, hash_payment_batch
+from vaultline.operators.vault import HubSpec, LinkSpec, hub_delta, hub_rows, link_delta, link_rows
 from vaultline.plans import model
 from vaultline.plans.layers import run_layer
-from vaultline.sources.storage import Warehouse
+from vaultline.sources.runs import ADDED, FINISHED, REPLACED, STARTED, WITHDRAWN, Run, RunTables, Table
+from vaultline.sources.storage import materialize
 from vaultline.sources.tables import PAYMENT_COLUMNS
 
 ODS = "ods_payment"
 HASHED = "ods_payment_hashed"
-RUN_LOG = "load_runs"
 
 ODS_SCHEMA = model.schema_of(PAYMENT_COLUMNS, "period_year")
 HASHED_SCHEMA = model.schema_of(HASHED_COLUMNS, "period_year")
-RUN_LOG_SCHEMA = T.StructType(
-    [
-        T.StructField("run_year", T.IntegerType()),
-        T.StructField("event", T.StringType()),
-        T.StructField("seq", T.LongType()),
-    ]
-)
 
 
 class PaymentWarehouse:
@@ -57,9 +54,10 @@ class PaymentWarehouse:
     original bounded rule).
     """
 
-    def __init__(self, spark: SparkSession, root: str, final: bool = True):
+    def __init__(self, spark: SparkSession, root: str, final: bool = True, store: RunTables | None = None):
         self.spark = spark
-        self.wh = Warehouse(spark, root)
+        self.store = store or RunTables(spark, root)
+        self.root = root
         self.final = final
         self.hubs = model.HUBS
         self.links = model.LINKS if final else model.LINKS_V1
@@ -70,48 +68,39 @@ class PaymentWarehouse:
     def tables(self) -> list[str]:
         return [ODS, HASHED] + [s.name for s in (*self.hubs, *self.links, *self.satellites)]
 
-    def schema(self, table: str) -> T.StructType:
-        if table == ODS:
-            return ODS_SCHEMA
-        if table == HASHED:
-            return HASHED_SCHEMA
+    def table(self, name: str) -> Table:
+        if name in (ODS, HASHED):
+            return Table(name, ODS_SCHEMA if name == ODS else HASHED_SCHEMA, "period_year")
         for spec in (*self.hubs, *self.links, *self.satellites):
-            if spec.name == table:
-                return model.schema_of(spec.columns)
-        raise KeyError(table)
+            if spec.name == name:
+                key = spec.key if isinstance(spec, SatelliteSpec) else spec.pk
+                return Table(name, model.schema_of(spec.columns), key=key)
+        raise KeyError(name)
+
+    def seen_by(self, store: RunTables) -> PaymentWarehouse:
+        return PaymentWarehouse(self.spark, self.root, self.final, store)
+
+    def opened(self) -> PaymentWarehouse:
+        """The warehouse as it is now, for a reader of several tables: later runs don't change what it sees."""
+        return self.seen_by(self.store.opened())
 
     def read(self, table: str) -> DataFrame:
-        return self.wh.read(table, self.schema(table))
+        return self.store.read(self.table(table))
 
     def vault_table(self, table: str) -> DataFrame:
-        """A vault table without its partition column."""
-        df = self.read(table)
-        return df.drop("load_year") if "load_year" in df.columns else df.drop("period_year")
+        """A table without the year column that splits its files."""
+        return self.read(table).drop(self.table(table).year)
 
     def counts(self, tables: list[str] | None = None) -> dict[str, int]:
-        names = list(tables or self.tables)
-        rows = run_layer([lambda t=t: self.wh.count(t, self.schema(t)) for t in names])
+        names, now = list(tables or self.tables), self.opened()
+        rows = run_layer([lambda t=t: now.read(t).count() for t in names])
         return dict(zip(names, rows))
 
-    # ---------------------------------------------------------------- run log
-    def log_run(self, years: int | list[int], event: str) -> None:
-        """Record that the runs of ``years`` started or finished (one small append)."""
-        years = [years] if isinstance(years, int) else years
-        seq = time.time_ns()
-        rows = [(int(y), event, seq) for y in years]
-        self.wh.append(RUN_LOG, self.spark.createDataFrame(rows, RUN_LOG_SCHEMA).coalesce(1))
-
-    def run_states(self) -> dict[int, str]:
-        """Last logged event per run year ('started' or 'finished'); the log is tiny."""
-        log = self.wh.read(RUN_LOG, RUN_LOG_SCHEMA)
-        last = log.groupBy("run_year").agg(F.max_by("event", "seq").alias("event"))
-        return {r["run_year"]: r["event"] for r in last.collect()}
-
     def loaded_years(self) -> list[int]:
-        return sorted(y for y, e in self.run_states().items() if e == "finished")
+        return sorted(y for y, event in self.store.years().items() if event == FINISHED)
 
     def incomplete_years(self) -> list[int]:
-        return sorted(y for y, e in self.run_states().items() if e == "started")
+        return sorted(y for y, event in self.store.years().items() if event == STARTED)
 
     # ------------------------------------------------------------- operations
     def load_year(self, staging: DataFrame, year: int, report: bool = True) -> dict[str, int]:
@@ -135,91 +124,152 @@ class PaymentWarehouse:
         self, staging: DataFrame, years: list[int], yearly_stamp: bool = False, report: bool = True
     ) -> dict[str, int]:
         """Load ``years``; with ``report``, return rows gained per table (stores: rows held)."""
-        years = sorted(set(int(y) for y in years))
-        before = self.counts([t for t in self.tables if t not in (ODS, HASHED)]) if report else {}
-        self.log_run(years, "started")
-        states = self.run_states()
-        last_year = max(y for y in states)
-
-        # 1. operational store: the years' slices of staging, as delivered.
-        ods = with_year(select_years(staging, "pay_date", years[0], years[-1]), "pay_date", "period_year")
-        ods = ods.filter(F.col("period_year").isin(years))
-        self.wh.replace_slices(ODS, ods, "period_year", years)
-
-        # 2. hashed store, computed from the stored slices.
-        stored = self.read(ODS).filter(F.col("period_year").isin(years))
-        load_date = year_start(years[0]) if yearly_stamp and len(years) == 1 else None
-        hashed = hash_payment_batch(stored.drop("period_year"), load_date=load_date)
-        hashed = hashed.withColumn("period_year", F.year("pay_date").cast("int"))
-        self.wh.replace_slices(HASHED, hashed, "period_year", years)
-        batch = self.read(HASHED).filter(F.col("period_year").isin(years)).drop("period_year")
-
-        # 3. hubs, then links: append keys first seen in this batch.
-        def append_hub(spec):
-            return lambda: self.wh.append(
-                spec.name, _with_load_year(hub_delta(batch, self.vault_table(spec.name), spec)), "load_year"
-            )
-
-        def append_link(spec):
-            return lambda: self.wh.append(
-                spec.name, _with_load_year(link_delta(batch, self.vault_table(spec.name), spec)), "load_year"
-            )
-
-        run_layer([append_hub(spec) for spec in self.hubs])
-        run_layer([append_link(spec) for spec in self.links])
-
-        # 4. satellites.
-        def load_satellite(spec):
-            if self.final:
-                return lambda: self._rebuild_satellite(spec, years[0], last_year)
-            return lambda: [self._append_literal(spec, y) for y in years]
-
-        run_layer([load_satellite(spec) for spec in self.satellites])
-
-        self.log_run(years, "finished")
+        before = self.opened()
+        run = before.store.begin(set(map(int, years)))
+        self.write_stores(run, staging, yearly_stamp)
+        self.write_vault(run)
+        run.commit()
         if not report:
             return {}
 
-        after = self.counts(list(before))
-        gained = {t: after[t] - before[t] for t in before}
-        stores = (ODS, HASHED)
-        held = dict(
-            zip(stores, run_layer([lambda t=t: self.read(t).filter(F.col("period_year").isin(years)).count() for t in stores]))
-        )
-        return {t: (held[t] if t in held else gained[t]) for t in self.tables}
+        after = self.opened()
+        was, now = before.counts(), after.counts()
+        held = {t: after.read(t).filter(F.col("period_year").isin(run.years)).count() for t in (ODS, HASHED)}
+        return {t: held.get(t, now[t] - was[t]) for t in self.tables}
 
-    def _rebuild_satellite(self, spec: SatelliteSpec, from_year: int, last_year: int) -> None:
-        """Recompute a satellite's slices from ``from_year`` to the newest loaded year.
+    def write_stores(self, run: Run, staging: DataFrame, yearly_stamp: bool = False) -> None:
+        """Replace the run's years of the operational store, as delivered, and of its hashed copy."""
+        years = run.years
+        ods = with_year(select_years(staging, "pay_date", years[0], years[-1]), "pay_date", "period_year")
+        run.replace(self.table(ODS), ods.filter(F.col("period_year").isin(years)), years)
 
-        A reload of an old year can change every later version, so all later
-        slices are rebuilt in one pass from the stored hashed batches, with the
-        last row stored before ``from_year`` as each key's predecessor.
+        stored = self.seen_by(run.written()).vault_table(ODS)
+        load_date = year_start(years[0]) if yearly_stamp and len(years) == 1 else None
+        hashed = hash_payment_batch(stored, load_date=load_date)
+        run.replace(self.table(HASHED), with_year(hashed, "pay_date", "period_year"), years)
+
+    def write_vault(self, run: Run) -> None:
+        """Bring hubs, links and satellites up to the hashed rows that a run has written."""
+        before, batch = self.seen_by(run.tables), self.seen_by(run.written()).vault_table(HASHED)
+        run_layer([lambda s=spec: run.add(self.table(s.name), by_load_year(hub_delta(batch, before.vault_table(s.name), s))) for spec in self.hubs])
+        run_layer([lambda s=spec: run.add(self.table(s.name), by_load_year(link_delta(batch, before.vault_table(s.name), s))) for spec in self.links])
+        if not self.final:
+            run_layer([lambda s=spec: [self.append_literal(run, s, y) for y in run.years] for spec in self.satellites])
+            return
+
+        first = run.years[0]
+        if not any(e.table_name == HASHED and (e.event == ADDED or e.event == REPLACED and e.year >= first) for e in before.store.entries()):
+            # Nothing later is stored, so the new changes follow the last ones.
+            def extend(spec):
+                prior = before.read(spec.name).filter(F.col("load_year") < first).drop("load_year")
+                run.add(self.table(spec.name), by_load_year(satellite_changes(batch, spec, prior)))
+
+            run_layer([lambda s=spec: extend(s) for spec in self.satellites])
+            return
+
+        old = before.read(HASHED).filter(F.col("period_year").isin(run.years))
+        run_layer([lambda s=spec: self.correct_history(run, s, changed_keys(old, batch, s), first) for spec in self.satellites])
+
+    def correct_history(self, run: Run, spec: SatelliteSpec, keys: DataFrame, from_year: int) -> None:
+        """Work out the history of some keys anew, from the load times of ``from_year`` on."""
+        keys = materialize(keys, f"{spec.name}-keys")
+        if keys.isEmpty():
+            return
+        now = self.seen_by(run.seen())
+        rows = now.vault_table(HASHED).filter(F.col("load_date") >= year_start(from_year)).join(keys, spec.key, "left_semi")
+        prior = self.seen_by(run.tables).read(spec.name).filter(F.col("load_year") < from_year).drop("load_year")
+        run.correct(self.table(spec.name), by_load_year(satellite_changes(rows, spec, prior)), keys, from_year)
+
+    def append_literal(self, run: Run, spec: SatelliteSpec, year: int) -> None:
+        """Add the original bounded rule's delta for the run at ``year``-01-01."""
+        now = self.seen_by(run.seen())
+        delta = satellite_delta(now.vault_table(HASHED), now.vault_table(spec.name), spec, year_start(year), bounded=True)
+        run.add(self.table(spec.name), by_load_year(delta))
+
+    def withdraw_year(self, year: int) -> None:
+        """Leave every table as if ``year`` had never been loaded.
+
+        A hub or link key first seen in that year takes its next sighting, or
+        goes if there is none.
         """
-        hashed = self.read(HASHED)
-        later = hashed.filter(F.col("period_year") >= from_year).drop("period_year")
-        prior = self.vault_table_before(spec.name, from_year)
-        rows = satellite_changes(later, spec, prior)
-        years = list(range(from_year, max(from_year, last_year) + 1))
-        self.wh.replace_slices(spec.name, _with_load_year(rows), "load_year", years)
-
-    def vault_table_before(self, table: str, year: int) -> DataFrame:
-        return self.read(table).filter(F.col("load_year") < year).drop("load_year")
-
-    def _append_literal(self, spec: SatelliteSpec, year: int) -> None:
-        """Append the original bounded rule's delta for the run at ``year``-01-01."""
-        source = self.read(HASHED).drop("period_year")
-        stored = self.vault_table(spec.name)
-        delta = satellite_delta(source, stored, spec, year_start(year), bounded=True)
-        self.wh.append(spec.name, _with_load_year(delta), "load_year")
+        before = self.opened()
+        run = before.store.begin()
+        for store in (ODS, HASHED):
+            run.replace(self.table(store), None, [year])
+        run.entries.append(run.entry(WITHDRAWN, year=year))
+        old = before.read(HASHED).filter(F.col("period_year") == year)
+        rest = self.seen_by(run.seen()).vault_table(HASHED)
+
+        def next_sightings(spec: HubSpec | LinkSpec) -> None:
+            first_seen = before.read(spec.name).filter(F.col("load_year") == year).select(spec.pk)
+            rows = rest.join(first_seen, spec.pk, "left_semi")
+            found = hub_rows(rows, spec) if isinstance(spec, HubSpec) else link_rows(rows, spec)
+            run.correct(self.table(spec.name), by_load_year(found), first_seen, year)
+
+        run_layer([lambda s=spec: next_sightings(s) for spec in (*self.hubs, *self.links)])
+        run_layer([lambda s=spec: self.correct_history(run, s, changed_keys(old, old.limit(0), s), year) for spec in self.satellites])
+        run.commit()
+
+    def add_late_rows(self, rows: DataFrame, record_source: str, source: str) -> None:
+        """Load payments outside the yearly schedule, with their ``received_at`` as load time.
+
+        ``source`` names the delivery, such as a stream's micro-batch: one that
+        is stored already is skipped.  Keys that the yearly runs delivered stay
+        as they are; those first seen in late rows keep their earliest arrival,
+        in whatever order the rows come.  Satellites end as if all rows had been
+        loaded in the order of their load times.
+        """
+        before = self.opened()
+        if any(e.source == source for e in before.store.entries()):
+            return
+        run = before.store.begin(source=source)
+        run.add(self.table(ODS), with_year(rows.select(*PAYMENT_COLUMNS), "pay_date", "period_year"))
+        hashed = hash_payment_batch(rows, F.col("received_at"), record_source, carry=("received_at",)).drop("received_at")
+        run.add(self.table(HASHED), with_year(hashed, "pay_date", "period_year"))
+        batch = self.seen_by(run.written()).vault_table(HASHED)
+        first = batch.agg(F.min(F.year("load_date"))).head()[0]
+        if first is None:
+            run.commit()
+            return
+
+        def first_sightings(spec: HubSpec | LinkSpec) -> None:
+            found = hub_rows(batch, spec) if isinstance(spec, HubSpec) else link_rows(batch, spec)
+            run.correct(self.table(spec.name), *earlier_sightings(found, before.vault_table(spec.name), spec))
+
+        run_layer([lambda s=spec: first_sightings(s) for spec in (*self.hubs, *self.links)])
+        keys = {spec: batch.filter(spec.qualifies()).select(spec.key).distinct() for spec in self.satellites}
+        run_layer([lambda s=spec: self.correct_history(run, s, keys[s], first) for spec in self.satellites])
+        run.commit()
+
+    def upgrade(self) -> PaymentWarehouse:
+        """Turn a first-version warehouse into the final one, from its own stored rows; repeating it changes nothing."""
+        final, before = PaymentWarehouse(self.spark, self.root), self.opened()
+        run, batch = before.store.begin(), before.vault_table(HASHED)
+        years = before.loaded_years()
+
+        def rebuild(spec: SatelliteSpec) -> None:
+            run.replace(final.table(spec.name), by_load_year(satellite_changes(batch, spec)), years)
+
+        new_links = [spec for spec in final.links if spec not in self.links]
+        run_layer(
+            [lambda s=spec: run.replace(final.table(s.name), by_load_year(link_rows(batch, s)), years) for spec in new_links]
+            + [lambda s=spec: rebuild(s) for spec in final.satellites]
+        )
+        run.commit()
+        return final
+
+    def compact(self) -> None:
+        """Fold corrections into the tables that have some, so that reading needs no join."""
+        for name in self.tables:
+            if any(e.table_name == name and e.event == "corrected" for e in self.store.entries()):
+                self.store.compacted(self.table(name)).commit()
 
     def rows_per_year(self) -> DataFrame:
         """(table_name, load_year, rows) for every vault table and store that holds rows."""
-        parts = []
+        parts, now = [], self.opened()
         for t in self.tables:
-            df = self.read(t)
-            year_col = "period_year" if t in (ODS, HASHED) else "load_year"
             parts.append(
-                df.groupBy(F.col(year_col).cast("int").alias("load_year"))
+                now.read(t).groupBy(F.col(self.table(t).year).alias("load_year"))
                 .agg(F.count(F.lit(1)).alias("rows"))
                 .select(F.lit(t).alias("table_name"), "load_year", "rows")
             )
@@ -229,10 +279,39 @@ class PaymentWarehouse:
         return out
 
 
-def _with_load_year(df: DataFrame) -> DataFrame:
+def by_load_year(df: DataFrame) -> DataFrame:
     return df.withColumn("load_year", F.year("load_date").cast("int"))
 
 
+def changed_keys(old: DataFrame, new: DataFrame, spec: SatelliteSpec) -> DataFrame:
+    """Keys of a satellite whose rows differ between two states of the hashed store's slices."""
+    sides = satellite_rows(old, spec).withColumn("_side", F.lit(1)).unionByName(satellite_rows(new, spec).withColumn("_side", F.lit(2)))
+    return sides.groupBy(*spec.columns).agg(F.sum("_side").alias("_sides")).where("_sides <> 3").select(spec.key).distinct()
+
+
+def earlier_sightings(found: DataFrame, stored: DataFrame, spec: HubSpec | LinkSpec) -> tuple[DataFrame, DataFrame]:
+    """Rows of ``found`` that are new or earlier than a late stored one, and the keys they replace."""
+    order = ["load_date", *getattr(spec, "chosen", ())]
+    known = stored.join(found.select(spec.pk), spec.pk, "left_semi")
+    known = known.select(spec.pk, F.struct(*order).alias("_stored"), (F.col("record_source") == RECORD_SOURCE).alias("_scheduled"))
+    better = F.col("_stored").isNull() | ~F.col("_scheduled") & (F.struct(*order) < F.col("_stored"))
+    rows = materialize(found.join(known, spec.pk, "left").where(better), f"{spec.name}-sightings")
+    return by_load_year(rows.select(*spec.columns)), rows.where("_stored is not null").select(spec.pk)
+
+
+def difference(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Rows in both tables, only before and only after, repeats counted singly: kept, removed, added."""
+    columns = [c for c in before.columns if c != "record_source"]
+    sides = before.select(*columns, F.lit(1).alias("_was"), F.lit(0).alias("_is"))
+    sides = sides.unionByName(after.select(*columns, F.lit(0).alias("_was"), F.lit(1).alias("_is")))
+    counted = sides.groupBy(*columns).agg(F.sum("_was").alias("was"), F.sum("_is").alias("now"))
+    return counted.selectExpr(
+        "coalesce(sum(least(was, now)), 0) as kept",
+        "coalesce(sum(greatest(was - now, 0)), 0) as removed",
+        "coalesce(sum(greatest(now - was, 0)), 0) as added",
+    )
+
+
 def counts_frame(spark: SparkSession, counts: dict[str, int]) -> DataFrame:
     """Per-table row counts as a (table_name, rows) DataFrame."""
     schema = T.StructType(
