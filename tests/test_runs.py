@@ -125,7 +125,9 @@ def test_late_rows_end_alike_in_any_order_and_batches(spark):
         before = contents(warehouse)
         for k, part in enumerate(parts):
             for _ in range(2):  # the second time, the batch is a replay
-                warehouse.add_late_rows(spark.createDataFrame(part, schema), "late", f"feed/{k}")
+                if run := warehouse.opened().store.begin_once(f"feed/{k}"):
+                    warehouse.add_late_rows(run, spark.createDataFrame(part, schema), "late")
+                    run.commit()
         states.append(contents(warehouse))
         for hub in ("hub_user", "hub_account", "link_account_pay"):
             assert not before[hub] - states[-1][hub]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -14,7 +16,7 @@ from vaultline.operators.staging import hash_payment_batch
 from vaultline.operators.vault import HubSpec, LinkSpec, hub_delta, hub_rows, link_delta, link_rows
 from vaultline.plans import model
 from vaultline.plans.master_data import MasterDataStore
-from vaultline.plans.payment_vault import PaymentWarehouse, by_load_year, counts_frame
+from vaultline.plans.payment_vault import PaymentWarehouse, by_load_year, counts_frame, difference
 from vaultline.sources.storage import Warehouse, materialize
 from vaultline.sources.tables import PAYMENT_COLUMNS
 
@@ -157,6 +159,46 @@ def reload_year_with_late_rows(spark: SparkSession, base_dir: str, year: int = 2
     return counts_frame(spark, pw.counts())
 
 
+def compared(spark: SparkSession, before: PaymentWarehouse, after: PaymentWarehouse) -> DataFrame:
+    """Rows kept, removed and added per table of ``after``; a table that ``before`` lacks counts as empty there."""
+    parts = []
+    for name in after.tables:
+        new = after.vault_table(name)
+        old = before.vault_table(name) if name in before.tables else new.limit(0)
+        parts.append(difference(old, new).select(F.lit(name).alias("table_name"), "kept", "removed", "added"))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def withdraw_payment_year(spark: SparkSession, base_dir: str, year: int = 2016) -> DataFrame:
+    """Withdraw ``year`` from the fully loaded warehouse; rows kept, removed and added per table."""
+    pw = PaymentWarehouse(spark, common.work_root(spark, "withdraw"))
+    pw.backfill(common.staging(spark, base_dir), *ALL_YEARS)
+    before = pw.opened()
+    pw.withdraw_year(year)
+    return compared(spark, before, pw.opened())
+
+
+def upgrade_v1_warehouse(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Turn the first-version warehouse of all years into the final one; rows kept, removed and added per table."""
+    pw = PaymentWarehouse(spark, common.work_root(spark, "upgrade"), final=False)
+    staged = common.staging(spark, base_dir)
+    for y in range(ALL_YEARS[0], ALL_YEARS[1] + 1):
+        pw.load_year(staged, y, report=False)
+    before = pw.opened()
+    return compared(spark, before, pw.upgrade().opened())
+
+
+def load_two_sources(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load staged and late payments as two sources of one warehouse; vault rows by the source that first delivered them."""
+    pw = PaymentWarehouse(spark, common.work_root(spark, "two-sources"))
+    sources = {"stg_payment": common.staging(spark, base_dir), "stg_payment_late": common.late_feed(spark, base_dir)}
+    pw.load_sources(sources, range(ALL_YEARS[0], ALL_YEARS[1] + 1))
+    now = pw.opened()
+    vault = [spec.name for spec in (*now.hubs, *now.links, *now.satellites)]
+    counted = [now.vault_table(t).groupBy(F.lit(t).alias("table_name"), "record_source").agg(F.count("*").alias("rows")) for t in vault]
+    return reduce(DataFrame.unionByName, counted)
+
+
 COMPARED_TABLES = [
     "hub_user",
     "hub_account",

@@ -92,7 +92,7 @@ def latest_versions(
     rows = sat if as_of is None else sat.filter(F.col("load_date") <= as_of)
     if ties:
         newest = rows.groupBy(spec.key).agg(F.max("load_date").alias("load_date"))
-        return rows.join(newest, [spec.key, "load_date"], "left_semi")
+        return rows.join(newest, [spec.key, "load_date"], "left_semi").select(*rows.columns)
     w = Window.partitionBy(spec.key).orderBy(*spec.history_order_desc())
     ranked = rows.withColumn("_rank", F.row_number().over(w))
     return ranked.filter(F.col("_rank") == 1).drop("_rank")
@@ -125,9 +125,10 @@ def change_rows(rows: DataFrame, spec: SatelliteSpec, prior: DataFrame | None =
     value = F.coalesce(spec.hashdiff, F.lit("")).alias("_value")
     # Of rows with one hash diff at one moment, the first stays.
     nulls_last = [x for c in spec.tiebreak for x in (F.col(c).isNull().alias(f"_no_{c}"), F.col(c))]
-    others = [c for c in spec.columns if c not in (*moment, spec.hashdiff, *spec.tiebreak)]
+    others = [c for c in spec.columns if c not in (*moment, spec.hashdiff, *spec.tiebreak, "record_source")]
     first = F.min(F.struct(*nulls_last, *others)).alias("_first")
-    distinct = rows.groupBy(*moment, spec.hashdiff).agg(first).select(*moment, spec.hashdiff, "_first.*").select(*spec.columns)
+    distinct = rows.groupBy(*moment, spec.hashdiff).agg(first, F.min("record_source").alias("record_source"))
+    distinct = distinct.select(*moment, spec.hashdiff, "record_source", "_first.*").select(*spec.columns)
 
     # Within a moment all hash diffs differ, so only its least one can repeat the moment before.
     moments = rows.select(*moment, value).groupBy(*moment).agg(F.min("_value").alias("_least"), F.max("_value").alias("_most"))

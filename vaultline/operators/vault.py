@@ -76,11 +76,12 @@ def hub_rows(batch: DataFrame, spec: HubSpec) -> DataFrame:
 
 
 def link_rows(batch: DataFrame, spec: LinkSpec) -> DataFrame:
-    """One row per relationship of the batch with its first sighting."""
-    at_first = ["load_date", *spec.chosen, *(["record_source"] if "record_source" in spec.columns else [])]
+    """One row per relationship of the batch with its first sighting and the source that delivered it then."""
+    at_first = ["load_date", *spec.chosen]
     first = F.min(F.struct(*at_first)).alias("_first")
-    keys = [c for c in spec.columns if c not in at_first]
-    return batch.filter(spec.qualifies()).groupBy(*keys).agg(first).select("*", "_first.*").select(*spec.columns)
+    source = F.min(F.struct("load_date", "record_source"))["record_source"].alias("record_source")
+    keys = [c for c in spec.columns if c not in (*at_first, "record_source")]
+    return batch.filter(spec.qualifies()).groupBy(*keys).agg(first, source).select("*", "_first.*").select(*spec.columns)
 
 
 def new_keys(candidates: DataFrame, stored: DataFrame, pk: str) -> DataFrame:

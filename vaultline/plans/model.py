@@ -76,6 +76,8 @@ _TYPES = {
     "pay_date": T.DateType(),
     "effective_from": T.DateType(),
     "sum": T.DecimalType(18, 2),
+    "received_at": T.TimestampNTZType(),
+    "late": T.IntegerType(),
     "load_date": _TS,
     "load_year": T.IntegerType(),
     "period_year": T.IntegerType(),

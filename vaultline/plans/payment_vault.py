@@ -22,6 +22,7 @@ rows yearly runs in order would write.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -148,6 +149,16 @@ class PaymentWarehouse:
         hashed = hash_payment_batch(stored, load_date=load_date)
         run.replace(self.table(HASHED), with_year(hashed, "pay_date", "period_year"), years)
 
+    def load_sources(self, sources: dict[str, DataFrame], years: Iterable[int]) -> None:
+        """Load the years of several source systems together; vault rows name the source that first delivered them."""
+        run = self.opened().store.begin(set(years))
+        parts = [(name, select_years(rows.select(*PAYMENT_COLUMNS), "pay_date", run.years[0], run.years[-1])) for name, rows in sources.items()]
+        for store, own in ((ODS, [rows for _, rows in parts]), (HASHED, [hash_payment_batch(rows, record_source=name) for name, rows in parts])):
+            rows = with_year(reduce(DataFrame.unionByName, own), "pay_date", "period_year")
+            run.replace(self.table(store), rows.filter(F.col("period_year").isin(run.years)), run.years)
+        self.write_vault(run)
+        run.commit()
+
     def write_vault(self, run: Run) -> None:
         """Bring hubs, links and satellites up to the hashed rows that a run has written."""
         before, batch = self.seen_by(run.tables), self.seen_by(run.written()).vault_table(HASHED)
@@ -210,36 +221,30 @@ class PaymentWarehouse:
         run_layer([lambda s=spec: self.correct_history(run, s, changed_keys(old, old.limit(0), s), year) for spec in self.satellites])
         run.commit()
 
-    def add_late_rows(self, rows: DataFrame, record_source: str, source: str) -> None:
+    def add_late_rows(self, run: Run, rows: DataFrame, record_source: str) -> None:
         """Load payments outside the yearly schedule, with their ``received_at`` as load time.
 
-        ``source`` names the delivery, such as a stream's micro-batch: one that
-        is stored already is skipped.  Keys that the yearly runs delivered stay
-        as they are; those first seen in late rows keep their earliest arrival,
-        in whatever order the rows come.  Satellites end as if all rows had been
-        loaded in the order of their load times.
+        Keys that the yearly runs delivered stay as they are; those first seen
+        in late rows keep their earliest arrival, in whatever order the rows
+        come.  Satellites end as if all rows had been loaded in the order of
+        their load times.
         """
-        before = self.opened()
-        if any(e.source == source for e in before.store.entries()):
-            return
-        run = before.store.begin(source=source)
         run.add(self.table(ODS), with_year(rows.select(*PAYMENT_COLUMNS), "pay_date", "period_year"))
         hashed = hash_payment_batch(rows, F.col("received_at"), record_source, carry=("received_at",)).drop("received_at")
         run.add(self.table(HASHED), with_year(hashed, "pay_date", "period_year"))
         batch = self.seen_by(run.written()).vault_table(HASHED)
         first = batch.agg(F.min(F.year("load_date"))).head()[0]
         if first is None:
-            run.commit()
             return
-
-        def first_sightings(spec: HubSpec | LinkSpec) -> None:
-            found = hub_rows(batch, spec) if isinstance(spec, HubSpec) else link_rows(batch, spec)
-            run.correct(self.table(spec.name), *earlier_sightings(found, before.vault_table(spec.name), spec))
-
-        run_layer([lambda s=spec: first_sightings(s) for spec in (*self.hubs, *self.links)])
+        run_layer([lambda s=spec: self.add_first_sightings(run, s, batch) for spec in (*self.hubs, *self.links)])
         keys = {spec: batch.filter(spec.qualifies()).select(spec.key).distinct() for spec in self.satellites}
         run_layer([lambda s=spec: self.correct_history(run, s, keys[s], first) for spec in self.satellites])
-        run.commit()
+
+    def add_first_sightings(self, run: Run, spec: HubSpec | LinkSpec, batch: DataFrame) -> None:
+        """Add the keys of late rows that are new, or earlier than those that other late rows brought."""
+        found = hub_rows(batch, spec) if isinstance(spec, HubSpec) else link_rows(batch, spec)
+        stored = self.seen_by(run.tables).vault_table(spec.name)
+        run.correct(self.table(spec.name), *earlier_sightings(found, stored, spec))
 
     def upgrade(self) -> PaymentWarehouse:
         """Turn a first-version warehouse into the final one, from its own stored rows; repeating it changes nothing."""

@@ -15,7 +15,7 @@ One writer at a time is assumed, any number of readers.
 from __future__ import annotations
 
 import time
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -64,6 +64,10 @@ class RunTables:
             self.log([run.entry(STARTED, year=year) for year in run.years])
         return run
 
+    def begin_once(self, source: str) -> Run | None:
+        """Start the run of a delivery, such as a stream's micro-batch, unless a run has stored it already."""
+        return None if any(e.source == source for e in self.entries()) else self.begin(source=source)
+
     def log(self, entries: list[Row]) -> None:
         # One file, which appears as a whole.
         self.files.append(LOG, self.spark.createDataFrame(entries, LOG_SCHEMA).coalesce(1))
@@ -89,11 +93,10 @@ class RunTables:
             rows = rows.join(later, outdated, "left_anti")
         return rows.drop("run")
 
-    def compacted(self, table: Table) -> Run:
-        """A run, yet to be committed, that rewrites a table so that reading it needs no corrections."""
-        rows = self.read(table)
-        run = self.begin()
-        run.replace(table, rows, [row[0] for row in rows.select(table.year).distinct().collect()])
+    def compacted(self, table: Table, combine: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> Run:
+        """A run, yet to be committed, that rewrites a table, so that reading it needs no corrections."""
+        rows, run = self.read(table), self.begin()
+        run.replace(table, combine(rows), [row[0] for row in rows.select(table.year).distinct().collect()])
         return run
 
 
