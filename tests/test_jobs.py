@@ -28,6 +28,11 @@ CHECKED = {
     "current_pay_version": (history.current_pay_version, history.CURRENT_PAY_VERSION_SQL),
     "phone_history_intervals": (history.phone_history_intervals, history.PHONE_HISTORY_INTERVALS_SQL),
     "payment_corrections": (history.payment_corrections, history.PAYMENT_CORRECTIONS_SQL),
+    "payer_phone_at_payment": (history.payer_phone_at_payment, history.PAYER_PHONE_AT_PAYMENT_SQL),
+    "stream_report_delta": (streams.stream_report_delta, streams.STREAM_REPORT_DELTA_SQL),
+    "stream_late_payments": (streams.stream_late_payments, streams.STREAM_LATE_PAYMENTS_SQL),
+    "stream_hub_user": (streams.stream_hub_user, streams.STREAM_HUB_USER_SQL),
+    "latest_satellite_versions": (history.latest_satellite_versions, history.LATEST_SATELLITE_VERSIONS_SQL),
     "orphan_payments": (profiling.orphan_payments, profiling.ORPHAN_PAYMENTS_SQL),
     "late_rows_by_year": (profiling.late_rows_by_year, profiling.LATE_ROWS_BY_YEAR_SQL),
     "monthly_billing_totals": (profiling.monthly_billing_totals, profiling.MONTHLY_BILLING_TOTALS_SQL),
@@ -38,6 +43,7 @@ CHECKED = {
 }
 
 MART = {
+    "report_quarantine": (mart.report_quarantine, mart.REPORT_QUARANTINE_SQL),
     "payment_report": (mart.payment_report, mart.PAYMENT_REPORT_SQL),
     "build_payment_mart": (mart.build_payment_mart, mart.BUILD_PAYMENT_MART_SQL),
     "report_rollup": (mart.report_rollup, mart.REPORT_ROLLUP_SQL),
@@ -69,7 +75,7 @@ def test_job_matches_its_sql_on_small_tables(spark, small, name):
     assert _norm(job(spark, small).collect()) == _norm(_expected(small, sql))
 
 
-@pytest.mark.parametrize("name", ["hash_keys", "sat_pay_changes", "validate_staging_payments", "late_rows_by_year"])
+@pytest.mark.parametrize("name", ["hash_keys", "sat_pay_changes", "validate_staging_payments", "late_rows_by_year", "payer_phone_at_payment", "stream_report_delta"])
 def test_job_matches_its_sql_on_odd_tables(spark, odd, name):
     job, sql = CHECKED[name]
     assert _norm(job(spark, odd).collect()) == _norm(_expected(odd, sql))

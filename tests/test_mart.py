@@ -36,13 +36,27 @@ def test_numbering_over_several_partitions_has_no_gaps(spark):
 def test_payments_with_invalid_periods_are_stored_in_quarantine(spark, work_dir):
     # Payments made up for this test.
     payments = spark.createDataFrame(
-        [("u", "b1", "p1", "2019-03", 1), ("u", "b2", "p2", "2019-13", 2), ("u", "b3", "p3", "2019-03\n", 3), ("u", "b4", "p4", None, 4)],
-        "user_pk string, billing_period_pk string, pay_pk string, billing_period_key string, sum int",
-    ).withColumn("sum", F.col("sum").cast("decimal(18,2)"))
+        [
+            ("u", "1", "p1", "2019-03", 1),
+            ("u", "1", "p2", "2019-13", 2),
+            ("u", "1", "p3", "2019-03\n", 3),
+            ("u", "1", "p4", None, 4),
+            ("v", "2", "p5", "bad", 5),
+            (None, None, "p6", "bad", None),
+        ],
+        "user_pk string, user_key string, pay_pk string, billing_period_key string, sum int",
+    )
+    left_out = mart.unreported(payments, spark.createDataFrame([("u",)], "user_pk string"))
     store = MartStore(spark, work_dir)
-    store.write_quarantine(payments, 2020)
-    store.write_quarantine(payments, 2020)
-    assert sorted(r.pay_pk for r in store.read_quarantine(2020).collect()) == ["p2", "p3", "p4"]
+    store.write_quarantine(left_out, 2020)
+    store.write_quarantine(left_out, 2020)
+    assert sorted((r.pay_pk, r.user_id, r.payment_sum, r.reason) for r in store.read_quarantine(2020).collect()) == [
+        ("p2", 1, 2, "bad_billing_period"),
+        ("p3", 1, 3, "bad_billing_period"),
+        ("p4", 1, 4, "bad_billing_period"),
+        ("p5", 2, 5, "no_master_data"),
+        ("p6", None, None, "no_customer"),
+    ]
 
 
 def test_no_mart_is_published_from_an_unfinished_vault(spark, work_dir):

@@ -33,5 +33,12 @@ def test_windows_are_partitioned_by_key(spark, small, capsys, name):
     assert windows and all("windowspecdefinition(pay_pk" in line for line in windows)
 
 
+def test_payments_are_shuffled_once_before_they_are_summed(spark, small, capsys):
+    plan = _plan(mart.vault_payments(spark, small).groupBy("user_pk").agg({"sum": "sum"}), capsys)
+    shuffles = [line for line in plan.splitlines() if line.startswith("Arguments: hashpartitioning")]
+    # The second one moves sums of customers.
+    assert ["pay_pk" in s for s in shuffles] == [True, False], shuffles
+
+
 def test_newest_version_is_limited_before_the_window(spark, small, capsys):
     assert "WindowGroupLimit" in _plan(history.current_pay_version(spark, small), capsys)

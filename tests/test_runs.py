@@ -8,11 +8,15 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from vaultline.operators import mart
+from vaultline.operators.staging import hash_payment_batch
+from vaultline.plans import model
 from vaultline.plans.layers import run_layer
-from vaultline.plans.payment_vault import HASHED, ODS, PaymentWarehouse
+from vaultline.plans.live_report import LiveReport, report
+from vaultline.plans.payment_vault import HASHED, ODS, PaymentWarehouse, difference
 from vaultline.sources.runs import RunTables, Table
 from vaultline.sources.storage import new_work_root
-from vaultline.sources.tables import STG_PAYMENT_SCHEMA
+from vaultline.sources.tables import MDM_USER_SCHEMA, STG_PAYMENT_SCHEMA
 
 YEARS = (2014, 2015, 2016, 2017)
 
@@ -152,3 +156,37 @@ def test_tables_that_no_run_wrote_are_empty(spark, work_dir):
     run.add(table, spark.range(0).selectExpr("id", "2015 as load_year"))
     run.commit()
     assert RunTables(spark, work_dir).read(table).count() == 0
+
+
+def test_sources_loaded_together_equal_one_table_and_name_who_came_first(spark):
+    first, second = made_up_payments(10), made_up_payments(11)
+    warehouse = PaymentWarehouse(spark, new_work_root(spark, "sources"))
+    for _ in range(2):
+        warehouse.load_sources({"a": staged(spark, first), "b": staged(spark, second)}, YEARS)
+    alone, together = loaded(spark, first).opened(), loaded(spark, first + second).opened()
+    now = warehouse.opened()
+    for table in ("hub_user", "link_account_pay", "sat_user", "sat_payment"):
+        found = now.vault_table(table)
+        assert difference(together.vault_table(table), found).head()[1:] == (0, 0), table
+        # Whatever the first source would have given by itself has its name.
+        ours = found.where("record_source = 'a'").drop("record_source")
+        assert table.startswith("sat") or ours.join(alone.vault_table(table).select(ours.columns[0], "load_date"), [ours.columns[0], "load_date"], "left_anti").count() == 0
+
+
+def test_signed_changes_add_up_to_the_full_report(spark):
+    chance = random.Random(12)
+    master = mart.stamp_master_data(
+        spark.createDataFrame([(i, "company", chance.choice(["n", None]), "prepaid", dt.datetime(2012, 1, i), i > 3) for i in range(1, 5)], MDM_USER_SCHEMA)
+    )
+    live = LiveReport(RunTables(spark, new_work_root(spark, "live-report")), master)
+    rows, last = [], None
+    for seed in range(13, 17):
+        new = made_up_payments(seed, 40)
+        run = live.tables.opened().begin()
+        live.add(run, hash_payment_batch(staged(spark, new + rows[:5])))
+        run.commit()
+        rows += new
+        payments = mart.current_payments(hash_payment_batch(staged(spark, rows)), model.LINK_ACCOUNT_PAY, model.SAT_PAY)
+        full = {tuple(r) for r in mart.payment_report(payments, master).collect()}
+        assert {tuple(r) for r in report(live.tables).collect()} == full != last
+        last = full

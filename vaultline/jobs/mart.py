@@ -11,6 +11,7 @@ from vaultline.operators import mart
 from vaultline.operators.satellites import latest_versions, satellite_changes
 from vaultline.operators.vault import hub_rows, link_rows
 from vaultline.plans import model
+from vaultline.plans.live_report import report_change
 from vaultline.plans.mart_store import MartStore, dimensions_from_report
 from vaultline.plans.payment_vault import PaymentWarehouse
 from vaultline.plans.pipeline import warehouse_report
@@ -24,18 +25,18 @@ def vault_payments(spark: SparkSession, base_dir: str, every_version: bool = Fal
     By default each payment carries its current version; ``every_version``
     carries one row per history row, as the original report joined them.
     """
+    if not every_version:
+        return mart.current_payments(common.loaded_batch(spark, base_dir), model.LINK_ACCOUNT_PAY, model.SAT_PAY)
     # The hashed batch feeds three vault tables; hash it once.
     columns = {"user_key", "billing_period_key", "account_key", "pay_doc_type_key", "pay_doc_num_key"}
     columns |= {c for spec in (model.LINK_ACCOUNT_PAY, model.SAT_PAY) for c in spec.columns}
     columns |= {"user_pk", "billing_period_pk", "record_source"}
     batch = common.loaded_batch(spark, base_dir)
     batch = materialize(batch.select(*[c for c in batch.columns if c in columns]), "report-batch")
-    history = satellite_changes(batch, model.SAT_PAY)
-    versions = history if every_version else latest_versions(history, model.SAT_PAY, ties=False)
     return mart.payments_with_period(
         link_rows(batch, model.LINK_ACCOUNT_PAY),
         materialize(hub_rows(batch, model.HUB_BILLING_PERIOD), "billing-periods"),
-        versions,
+        satellite_changes(batch, model.SAT_PAY),
     )
 
 
@@ -46,28 +47,35 @@ def checked_master(spark: SparkSession, base_dir: str) -> DataFrame:
     return mart.stamp_master_data(loaded)
 
 
-def reportable(spark: SparkSession, base_dir: str, every_version: bool = False) -> DataFrame:
-    """Linked payments, computed once; those with an invalid billing period are also stored in quarantine."""
-    payments = materialize(vault_payments(spark, base_dir, every_version), "payments")
-    MartStore(spark, common.work_root(spark, "quarantine")).write_quarantine(payments, common.PAYMENT_YEARS[1])
-    return payments
+def reportable(spark: SparkSession, base_dir: str, store: MartStore) -> tuple[DataFrame, DataFrame]:
+    """Payments and master data behind the report; ``store`` gets the payments that the report will leave out."""
+    master = checked_master(spark, base_dir)
+    payments = materialize(vault_payments(spark, base_dir), "payments")
+    store.write_quarantine(mart.unreported(payments, master), common.PAYMENT_YEARS[1])
+    return payments, master
 
 
 def denormalize_payments(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per payment with its billing year and the payer's segment."""
-    master = checked_master(spark, base_dir)
-    return mart.denormalize(reportable(spark, base_dir), master)
+    return mart.denormalize(*reportable(spark, base_dir, MartStore(spark, common.work_root(spark, "denormalize"))))
+
+
+def report_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Payments that the published report leaves out, with the reason, as the mart's store keeps them."""
+    store = MartStore(spark, common.work_root(spark, "quarantine"))
+    reportable(spark, base_dir, store)
+    return store.read_quarantine(common.PAYMENT_YEARS[1])
 
 
 def report(spark: SparkSession, base_dir: str, every_version: bool = False) -> DataFrame:
     master = checked_master(spark, base_dir)
-    return mart.payment_report(reportable(spark, base_dir, every_version), master)
+    return mart.payment_report(vault_payments(spark, base_dir, every_version), master)
 
 
 def payment_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """The published report, stored for the run (a re-run overwrites it) and read back sorted."""
     store = MartStore(spark, common.work_root(spark, "report"))
-    store.write_report(report(spark, base_dir), run_year=common.PAYMENT_YEARS[1])
+    store.write_report(mart.payment_report(*reportable(spark, base_dir, store)), run_year=common.PAYMENT_YEARS[1])
     return store.read_report(common.PAYMENT_YEARS[1])
 
 
@@ -175,8 +183,7 @@ def reconcile_fact_report(spark: SparkSession, base_dir: str) -> DataFrame:
 def build_payment_mart(spark: SparkSession, base_dir: str) -> DataFrame:
     """Publish report, dimensions and fact; return the fact joined back to its members."""
     store = MartStore(spark, common.work_root(spark, "mart"))
-    full = materialize(report(spark, base_dir), "report")
-    store.publish(full)
+    store.publish(mart.payment_report(*reportable(spark, base_dir, store)))
     return store.fact_with_members()
 
 
@@ -188,20 +195,7 @@ def report_change_after_late_reload(spark: SparkSession, base_dir: str, year: in
     before = materialize(warehouse_report(pw, master), "report-before")
     pw.load_year(with_late_rows(spark, base_dir), year, report=False)
     after = warehouse_report(pw, master)
-    # Both reports share lineage, so each side's columns get their own names.
-    b = before.select(*[F.col(c).alias(f"b_{c}") for c in mart.REPORT_GROUP], F.col("payment_sum").alias("before_sum"))
-    a = after.select(*[F.col(c).alias(f"a_{c}") for c in mart.REPORT_GROUP], F.col("payment_sum").alias("after_sum"))
-    cond = None
-    for c in mart.REPORT_GROUP:
-        eq = F.col(f"b_{c}").eqNullSafe(F.col(f"a_{c}"))
-        cond = eq if cond is None else cond & eq
-    joined = b.join(a, cond, "full_outer").select(
-        *[F.coalesce(F.col(f"b_{c}"), F.col(f"a_{c}")).alias(c) for c in mart.REPORT_GROUP], "before_sum", "after_sum"
-    )
-    change = (F.coalesce(F.col("after_sum"), F.lit(0)) - F.coalesce(F.col("before_sum"), F.lit(0))).cast(
-        "decimal(29,2)"
-    )
-    return joined.filter(~F.col("before_sum").eqNullSafe(F.col("after_sum"))).withColumn("change", change)
+    return report_change(before, after)
 
 
 def payment_report_by_run(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -309,6 +303,30 @@ FROM (SELECT DISTINCT {column} FROM ({report}) r) d
 """
 
 
+def _quarantine_sql() -> str:
+    from vaultline.jobs.sqlparts import HASHED_BATCH, valid_period
+
+    return f"""
+WITH p AS (
+  SELECT pay_pk, any_value(billing_period_key) AS billing_period_key,
+         arg_min(user_id, (load_date, user_pk)) FILTER (WHERE user_key IS NOT NULL) AS user_id,
+         max((load_date, effective_from, payment_hashdif, "sum"))[4] AS payment_sum
+  FROM {HASHED_BATCH}
+  WHERE account_key IS NOT NULL AND billing_period_key IS NOT NULL
+    AND (pay_doc_type_key IS NOT NULL OR pay_doc_num_key IS NOT NULL)
+  GROUP BY pay_pk)
+SELECT * FROM (
+  SELECT pay_pk, user_id, billing_period_key, payment_sum,
+    CASE WHEN user_id IS NULL THEN 'no_customer'
+         WHEN user_id NOT IN (SELECT user_id FROM mdm_user WHERE registered_at >= TIMESTAMP '2010-01-01 00:00:00'
+                                AND registered_at < TIMESTAMP '2021-01-01 00:00:00') THEN 'no_master_data'
+         WHEN NOT coalesce({valid_period('billing_period_key')}, false) THEN 'bad_billing_period' END AS reason
+  FROM p) q
+WHERE reason IS NOT NULL
+"""
+
+
+REPORT_QUARANTINE_SQL = _quarantine_sql()
 DENORMALIZE_PAYMENTS_SQL = _flat_sql(every_version=False)
 PAYMENT_REPORT_SQL = _report_sql(DENORMALIZE_PAYMENTS_SQL)
 PAYMENT_REPORT_EVERY_VERSION_SQL = _report_sql(_flat_sql(every_version=True))

@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vaultline.functions.keys import billing_year, hash_key, load_date_of, number_key, valid_billing_period
+from vaultline.operators.satellites import SatelliteSpec
+from vaultline.operators.vault import LinkSpec
 from vaultline.sources.storage import materialize
 
 REPORT_KEYS = ["year", "legal_type", "district", "billing_mode", "registration_year"]
@@ -84,12 +86,48 @@ def payments_with_period(
     """
     periods = hub_billing_period.select("billing_period_pk", "billing_period_key")
     return (
-        link_pay.select("pay_pk", "user_pk", "billing_period_pk")
+        link_pay.select("pay_pk", *[c for c in ("user_pk",) if c in link_pay.columns], "billing_period_pk")
         .join(versions.select("pay_pk", "sum", *carry), "pay_pk")
         .join(periods, "billing_period_pk")
     )
 
 
+def payment_facts(batch: DataFrame, link: LinkSpec, satellite: SatelliteSpec) -> DataFrame:
+    """Each payment of a hashed batch with its first payer, NULL if none is known, and its newest amount.
+
+    One aggregate per payment finds what its link and the newest row of its
+    satellite hold, so payments are shuffled once, combined map-side.
+    """
+    payer = F.when(link.qualifies(), F.struct("load_date", "user_pk", "user_key"))
+    newest = F.struct("load_date", "effective_from", satellite.hashdiff, "sum")
+    # The billing period is part of the payment's key, so it doesn't split its rows.
+    grouped = batch.filter(satellite.qualifies()).groupBy(satellite.key, "billing_period_key")
+    return grouped.agg(F.min(payer).alias("payer"), F.max(newest).alias("newest"))
+
+
+def current_payments(batch: DataFrame, link: LinkSpec, satellite: SatelliteSpec) -> DataFrame:
+    """The facts of each payment as columns: payer, billing period, payment date and current amount."""
+    facts = payment_facts(batch, link, satellite)
+    return facts.select(satellite.key, "payer.user_pk", "payer.user_key", "billing_period_key", F.col("newest.effective_from").alias("pay_date"), "newest.sum")
+
+
+def segments(master: DataFrame) -> DataFrame:
+    """The customer columns that the report groups by."""
+    year = F.year("registered_at").cast("int").alias("registration_year")
+    return master.select("user_pk", "legal_type", "district", "billing_mode", year, "is_vip")
+
+
+def unreported(payments: DataFrame, master: DataFrame) -> DataFrame:
+    """Payments that the report leaves out, with the first reason that applies."""
+    known = master.select("user_pk", F.lit(True).alias("_known"))
+    reason = (
+        F.when(F.col("user_pk").isNull(), "no_customer")
+        .when(F.col("_known").isNull(), "no_master_data")
+        .when(~valid_billing_period("billing_period_key"), "bad_billing_period")
+    )
+    return payments.join(known, "user_pk", "left").withColumn("reason", reason).where("reason is not null").drop("_known")
+
+
 def split_valid_periods(payments: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(payments with a valid billing period, quarantined payments)."""
     ok = valid_billing_period("billing_period_key")
@@ -133,16 +171,8 @@ def payment_report(payments: DataFrame, master: DataFrame) -> DataFrame:
     per_customer = valid.groupBy("user_pk", billing_year("billing_period_key").alias("year")).agg(
         F.sum("sum").alias("payment_sum")
     )
-    segment = master.select(
-        "user_pk",
-        "legal_type",
-        "district",
-        "billing_mode",
-        F.year("registered_at").cast("int").alias("registration_year"),
-        "is_vip",
-    )
     report = (
-        per_customer.join(segment, "user_pk")
+        per_customer.join(segments(master), "user_pk")
         .groupBy(*REPORT_GROUP)
         .agg(F.sum("payment_sum").cast("decimal(28,2)").alias("payment_sum"))
     )

@@ -172,6 +172,21 @@ def satellite_delta(
     return s.distinct().join(latest, on=[spec.key, spec.hashdiff], how="left_anti")
 
 
+def values_on_days(sat: DataFrame, spec: SatelliteSpec, value: str, days: DataFrame) -> DataFrame:
+    """For each (key, day) of ``days``, the last ``value`` of the key's history that was valid by that day.
+
+    Rows without a value are passed over.  History and days are first reduced
+    to one row per key and day, then read once in that order, so a key has at
+    most as many rows as there are days.
+    """
+    last = F.max(F.struct("load_date", "effective_from", spec.hashdiff, value)).alias("_last")
+    known = sat.filter(F.col(value).isNotNull()).groupBy(spec.key, F.col("effective_from").alias("day")).agg(last)
+    asked = days.select(spec.key, "day", F.lit(True).alias("_asked"))
+    merged = known.unionByName(asked, allowMissingColumns=True).groupBy(spec.key, "day").agg(F.max("_last").alias("_last"), F.max("_asked").alias("_asked"))
+    by_then = F.max("_last").over(Window.partitionBy(spec.key).orderBy("day"))
+    return merged.withColumn("_last", by_then).filter("_asked").select(spec.key, "day", f"_last.{value}")
+
+
 def history_positions(sat: DataFrame, spec: SatelliteSpec) -> DataFrame:
     """Add ``version`` (1-based position in history order) and the next row's ``effective_from``."""
     w = Window.partitionBy(spec.key).orderBy(*spec.history_order())

@@ -34,10 +34,12 @@ REPORT_SCHEMA = T.StructType(
 )
 
 QUARANTINE_SCHEMA = T.StructType(
-    [T.StructField(c, T.StringType()) for c in ("user_pk", "billing_period_pk", "pay_pk")]
-    + [
-        T.StructField("sum", T.DecimalType(18, 2)),
+    [
+        T.StructField("pay_pk", T.StringType()),
+        T.StructField("user_id", T.LongType()),
         T.StructField("billing_period_key", T.StringType()),
+        T.StructField("payment_sum", T.DecimalType(18, 2)),
+        T.StructField("reason", T.StringType()),
         T.StructField("run_year", T.IntegerType()),
     ]
 )
@@ -79,10 +81,17 @@ class MartStore:
         return stored.orderBy(*[F.col(c).asc_nulls_last() for c in mart.REPORT_GROUP])
 
     # payments the report leaves out
-    def write_quarantine(self, payments: DataFrame, run_year: int) -> None:
-        """Store the payments whose billing period is invalid; a re-run replaces them."""
-        _, left_out = mart.split_valid_periods(payments)
-        self.wh.replace_slices(QUARANTINE, left_out.withColumn("run_year", F.lit(int(run_year))), "run_year", [run_year])
+    def write_quarantine(self, left_out: DataFrame, run_year: int) -> None:
+        """Store unreported payments with their reasons; a re-run replaces them."""
+        rows = left_out.select(
+            "pay_pk",
+            F.col("user_key").cast("long").alias("user_id"),
+            "billing_period_key",
+            F.col("sum").cast("decimal(18,2)").alias("payment_sum"),
+            "reason",
+            F.lit(int(run_year)).alias("run_year"),
+        )
+        self.wh.replace_slices(QUARANTINE, rows, "run_year", [run_year])
 
     def read_quarantine(self, run_year: int) -> DataFrame:
         return self.wh.read(QUARANTINE, QUARANTINE_SCHEMA).filter(F.col("run_year") == run_year).drop("run_year")
