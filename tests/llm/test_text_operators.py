@@ -5,6 +5,7 @@ import random
 import struct
 from itertools import accumulate
 
+import numpy as np
 import pytest
 import sentencepiece
 import tiktoken
@@ -80,6 +81,16 @@ def test_packed_pieces_hold_every_token_once_with_little_padding(docs):
     assert max(sequences.values()) <= size and padding <= sum(sequences.values()) / 100
 
 
+def test_words_are_encoded_like_the_library_does():
+    """Random made-up texts of characters that lower case, normal forms and special tokens make difficult."""
+    file, chance = vocabulary_file("word_bpe_49k.json"), random.Random(4)
+    texts = ["", " ", "<|endoftext|>", "a<|startoftext|>b", "ΣΑΣ σας", "한국어 中文字 😀😀's", "don't 'S x'RE !!'s '' 'll"]
+    texts += ["".join(chance.choices("aB'sStTdD9 .!É×ñ́İĿŉſ_\t\n\xad\xa0", k=30)) for _ in range(500)]
+    library = Tokenizer.from_str(file.decode())
+    expected = [np.array([*library.encode(text, add_special_tokens=False).ids, 2], "<u2").tobytes() for text in texts]
+    assert packing.WordTokenizer(file, 2)(texts) == expected
+
+
 def test_packing_plans_fill_every_place_once():
     chance = random.Random(2)
     histogram = {length: chance.randrange(1, 9) for length in range(1, 64, 3)}

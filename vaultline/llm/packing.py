@@ -8,12 +8,12 @@ rests among those of equal length then tell which place of which pack is whose.
 
 from __future__ import annotations
 
+import json
 import os
 import re
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import accumulate
 
 import numpy as np
@@ -96,39 +96,69 @@ class Places:
             start, position = start + taken, position + taken
 
 
+#: How vocabularies with word ends split a word, once it is in lower case.
+WORD_PARTS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+
+#: Letters beyond ASCII that are one character in any normal form and have one in lower case.
+LATIN = "\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0131-\u017f"
+
+
 class WordTokenizer:
-    """Packs the ids of texts as unsigned integers; white space only separates words for this kind of vocabulary."""
+    """Packs the ids of texts as unsigned integers; white space only separates words for this kind of vocabulary.
+
+    Words are split into their parts here, so that each part is encoded once
+    for all words that hold it.  Words with unusual characters, and all words if
+    the vocabulary splits them otherwise, are left to the library.
+    """
 
     def __init__(self, file: bytes, end: int):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        model = Tokenizer.from_str(file.decode())
-        self.kind = "<u2" if model.get_vocab_size() <= 1 << 16 else "<u4"
+        self.model = Tokenizer.from_str(file.decode())
+        tokens = self.model.get_vocab()
+        self.kind = "<u2" if max(tokens.values()) < 1 << 16 else "<u4"
         self.end = np.array([end], self.kind).tobytes()
-        self.words = re.compile(f"[^{WHITE}]+")
-
-        def encode(words: list[str]) -> Iterator[bytes]:
-            # The library's results are large until only their ids are kept.
-            for start in range(0, len(words), 1000):
-                for found in model.encode_batch_fast(words[start : start + 1000], add_special_tokens=False):
-                    yield np.array(found.ids, self.kind).tobytes()
+        self.ends_word = np.zeros(max(tokens.values()) + 1, bool)
+        self.ends_word[[i for token, i in tokens.items() if token.endswith("</w>")]] = True
 
-        self.ids = Memo(encode)
+        self.special = [token.content for token in self.model.get_added_tokens_decoder().values()]
+        known = json.dumps(WORD_PARTS).encode() in file
+        self.words = re.compile(f"[^{WHITE}]+")
+        self.plain = re.compile(f"[{WHITE}!-~{LATIN}]*" if known else "")
+        self.parts = re.compile(f"'s|'t|'re|'ve|'m|'ll|'d|[a-z{LATIN}]+|[0-9]|[^{WHITE}a-z0-9{LATIN}]+")
+        self.ids = Memo(self.encode, size=80_000_000)
+
+    def split(self, text: str) -> list[str]:
+        """The parts of a text; a word that the library has to split begins with a space."""
+        if self.is_plain(text):
+            return self.parts.findall(text.lower())
+        words = self.words.findall(text)
+        return [part for word in words for part in (self.parts.findall(word.lower()) if self.is_plain(word) else [" " + word])]
+
+    def is_plain(self, text: str) -> bool:
+        return self.plain.fullmatch(text) is not None and not any(token in text for token in self.special)
+
+    def encode(self, parts: list[str]) -> Iterator[bytes]:
+        """The ids of sorted parts, those of whole words first."""
+        whole = bisect_left(parts, "!")
+        for start in range(0, whole, 1000):
+            for found in self.model.encode_batch_fast(parts[start : min(whole, start + 1000)], add_special_tokens=False):
+                yield np.array(found.ids, self.kind).tobytes()
+        for start in range(whole, len(parts), 5000):
+            # One text for many parts: each gives one token that ends a word.
+            ids = np.array(self.model.encode(" ".join(parts[start : start + 5000]), add_special_tokens=False).ids, self.kind)
+            ends = ((np.flatnonzero(self.ends_word[ids]) + 1) * ids.itemsize).tolist()
+            packed = ids.tobytes()
+            yield from (packed[a:b] for a, b in zip([0, *ends], ends))
 
     def __call__(self, texts: pd.Series) -> list[bytes]:
-        return [ids + self.end for ids in by_parts(texts, self.words.findall, self.ids, b"".join)]
-
-
-@lru_cache(maxsize=1)
-def kept_tokenizer(file: bytes, end: int) -> WordTokenizer:
-    """A Python worker runs many tasks; the words it knows from one serve the next."""
-    return WordTokenizer(file, end)
+        return [ids + self.end for ids in by_parts(texts, self.split, self.ids, b"".join)]
 
 
 def tokenize(docs: DataFrame, tokenizer: bytes, end: int, size: int) -> DataFrame:
     """Ids of each document, with its rank in its task among documents with a rest of equal length."""
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, part = kept_tokenizer(tokenizer, end), TaskContext.get().partitionId()
+        encoder, part = WordTokenizer(tokenizer, end), TaskContext.get().partitionId()
         width, rests, fulls = np.dtype(encoder.kind).itemsize, defaultdict(int), defaultdict(int)
         for batch in batches:
             rows = []
