@@ -76,7 +76,7 @@ class BytePairs:
                 right, undone = self.halves[right][0], right + 1
             else:
                 break
-        if len(self.adjacent) > 1_000_000:
+        if len(self.adjacent) > 600_000:
             self.adjacent.clear()
         self.adjacent[before, token] = fits
         return fits
@@ -100,6 +100,9 @@ class BytePairs:
             end -= len(self.tokens[ids[-1]])
         return ids[::-1]
 
+    def decode(self, packed: bytes) -> bytes:
+        return b"".join(map(self.tokens.__getitem__, np.frombuffer(packed, "<u4").tolist()))
+
     def encode(self, pieces: list[bytes]) -> Iterator[list[int]]:
         """Ids of each piece; what a piece shares with the start of the one before is not encoded again."""
         data, last = b"", []
@@ -148,43 +151,31 @@ class TextEncoder:
 
     def __init__(self, vocabulary: BytePairs, split: str = SPLIT):
         pieces = regex.compile(split)
-        ids = Memo(lambda found: [pack(f"<{len(x)}I", *x) for x in vocabulary.encode([piece.encode() for piece in found])])
-        self.packed = Memo(lambda found: by_parts(found, pieces.findall, ids, b"".join))
+        ids = Memo(lambda found: [pack(f"<{len(x)}I", *x) for x in vocabulary.encode([piece.encode() for piece in found])], size=80_000_000)
+        self.packed = Memo(lambda found: by_parts(found, pieces.findall, ids, b"".join), size=80_000_000)
 
     def __call__(self, texts: Iterable[str]) -> list[bytes]:
         return by_parts(texts, SPACED.findall, self.packed, b"".join)
 
 
 def encoded(text: str | Column, vocabulary: BytePairs) -> Column:
-    """Token ids of a text column, as little-endian unsigned 32-bit integers; a null text is empty."""
+    """A text column's token ids, as little-endian unsigned 32-bit integers, and the bytes these stand for; a null text is empty."""
 
-    @F.pandas_udf("binary")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    # One function gives both, so that each core has one Python process with one vocabulary.
+    @F.pandas_udf("ids binary, decoded binary")
+    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         encoder = TextEncoder(vocabulary)
         for batch in batches:
-            yield pd.Series(encoder(batch), dtype=object)
+            ids = encoder(batch)
+            yield pd.DataFrame({"ids": ids, "decoded": [vocabulary.decode(own) for own in ids]}, dtype=object)
 
     return encode(F.coalesce(text, F.lit("")))
 
 
-def decoded(ids: str | Column, vocabulary: BytePairs) -> Column:
-    """The bytes that a column of encoded ids stands for."""
-
-    @F.pandas_udf("binary")
-    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        tokens = vocabulary.tokens
-        for batch in batches:
-            yield batch.map(lambda ids: b"".join(map(tokens.__getitem__, np.frombuffer(ids, "<u4").tolist())))
-
-    return decode(ids)
-
-
 def encode_documents(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """One row per row of ``docs``: doc_id, ids (little-endian 32-bit) and decoded (the bytes they stand for).
 
     ``docs`` needs doc_id and text; other columns are ignored.  Null and empty
     texts have no ids.  Special tokens are never produced.
     """
-    vocabulary = BytePairs(ranks)
-    ids = docs.select("doc_id", encoded("text", vocabulary).alias("ids"))
-    return ids.withColumn("decoded", decoded("ids", vocabulary))
+    return docs.select("doc_id", encoded("text", BytePairs(ranks)).alias("both")).select("doc_id", "both.ids", "both.decoded")
