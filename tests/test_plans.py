@@ -2,7 +2,10 @@
 
 import pytest
 
-from vaultline.jobs import history, mart, profiling, vault
+from vaultline.jobs import common, history, mart, profiling, vault
+from vaultline.operators.vault import link_delta, link_rows
+from vaultline.plans.model import LINK_ACCOUNT_PAY
+from vaultline.sources.storage import materialize
 
 JOBS = {
     "report": lambda spark, base: mart.report(spark, base),
@@ -40,5 +43,27 @@ def test_payments_are_shuffled_once_before_they_are_summed(spark, small, capsys)
     assert ["pay_pk" in s for s in shuffles] == [True, False], shuffles
 
 
+def test_stored_links_are_cut_down_before_their_shuffle(spark, small, capsys):
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        # By default Spark makes the filter for scans of 10 GB or more.
+        "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "0",
+    }
+    batch = materialize(common.loaded_batch(spark, small), "plan-batch")
+    stored = materialize(link_rows(batch, LINK_ACCOUNT_PAY), "plan-link")
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        link_delta(batch.where("load_date >= '2016-01-01'"), stored, LINK_ACCOUNT_PAY).explain()
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+    lines = capsys.readouterr().out.splitlines()
+    [filtered] = [k for k, line in enumerate(lines) if "might_contain" in line]
+    depth = lines[filtered].index("+- ")
+    scan = next(line for line in lines[filtered:] if line.find("+- FileScan") == depth + 3)
+    assert "Exchange" in lines[filtered - 1] and "plan-link" in scan
+
+
 def test_newest_version_is_limited_before_the_window(spark, small, capsys):
     assert "WindowGroupLimit" in _plan(history.current_pay_version(spark, small), capsys)

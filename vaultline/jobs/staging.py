@@ -203,15 +203,6 @@ def validation_reason(df: DataFrame) -> F.Column:
     )
 
 
-def split_staging(staged: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(rows that pass every rule, failing rows with their reason)."""
-    checked = staged.withColumn("reason", validation_reason(staged))
-    return (
-        checked.filter(F.col("reason").isNull()).drop("reason"),
-        checked.filter(F.col("reason").isNotNull()),
-    )
-
-
 def validate_staging_payments(spark: SparkSession, base_dir: str) -> DataFrame:
     """Split staging into loadable rows and a quarantine table; return the quarantine."""
     wh = Warehouse(spark, common.work_root(spark, "validate"))

@@ -94,6 +94,15 @@ def hub_delta(batch: DataFrame, stored: DataFrame, spec: HubSpec) -> DataFrame:
     return new_keys(hub_rows(batch, spec), stored, spec.pk)
 
 
+def known_rows(batch: DataFrame, stored: DataFrame, spec: HubSpec | LinkSpec) -> DataFrame:
+    """Stored rows whose key occurs in the batch.
+
+    The batch's keys come straight from its rows, so that Spark can make a Bloom
+    filter of them and drop most stored rows in the scan, before their shuffle.
+    """
+    return stored.join(batch.filter(spec.qualifies()).select(spec.pk), spec.pk, "left_semi")
+
+
 def link_delta(batch: DataFrame, stored: DataFrame, spec: LinkSpec) -> DataFrame:
     """Link rows a run appends: relationships of the batch not yet in the link."""
-    return new_keys(link_rows(batch, spec), stored, spec.pk)
+    return new_keys(link_rows(batch, spec), known_rows(batch, stored.select(spec.pk), spec), spec.pk)

@@ -32,7 +32,7 @@ from vaultline.functions.keys import year_start
 from vaultline.operators.periods import select_years, with_year
 from vaultline.operators.satellites import SatelliteSpec, satellite_changes, satellite_delta, satellite_rows
 from vaultline.operators.staging import HASHED_COLUMNS, RECORD_SOURCE, hash_payment_batch
-from vaultline.operators.vault import HubSpec, LinkSpec, hub_delta, hub_rows, link_delta, link_rows
+from vaultline.operators.vault import HubSpec, LinkSpec, hub_delta, hub_rows, known_rows, link_delta, link_rows
 from vaultline.plans import model
 from vaultline.plans.layers import run_layer
 from vaultline.sources.runs import ADDED, FINISHED, REPLACED, STARTED, WITHDRAWN, Run, RunTables, Table
@@ -242,9 +242,7 @@ class PaymentWarehouse:
 
     def add_first_sightings(self, run: Run, spec: HubSpec | LinkSpec, batch: DataFrame) -> None:
         """Add the keys of late rows that are new, or earlier than those that other late rows brought."""
-        found = hub_rows(batch, spec) if isinstance(spec, HubSpec) else link_rows(batch, spec)
-        stored = self.seen_by(run.tables).vault_table(spec.name)
-        run.correct(self.table(spec.name), *earlier_sightings(found, stored, spec))
+        run.correct(self.table(spec.name), *earlier_sightings(batch, self.seen_by(run.tables).vault_table(spec.name), spec))
 
     def upgrade(self) -> PaymentWarehouse:
         """Turn a first-version warehouse into the final one, from its own stored rows; repeating it changes nothing."""
@@ -294,11 +292,11 @@ def changed_keys(old: DataFrame, new: DataFrame, spec: SatelliteSpec) -> DataFra
     return sides.groupBy(*spec.columns).agg(F.sum("_side").alias("_sides")).where("_sides <> 3").select(spec.key).distinct()
 
 
-def earlier_sightings(found: DataFrame, stored: DataFrame, spec: HubSpec | LinkSpec) -> tuple[DataFrame, DataFrame]:
-    """Rows of ``found`` that are new or earlier than a late stored one, and the keys they replace."""
+def earlier_sightings(batch: DataFrame, stored: DataFrame, spec: HubSpec | LinkSpec) -> tuple[DataFrame, DataFrame]:
+    """First sightings of a batch that are new or earlier than a late stored one, and the keys they replace."""
     order = ["load_date", *getattr(spec, "chosen", ())]
-    known = stored.join(found.select(spec.pk), spec.pk, "left_semi")
-    known = known.select(spec.pk, F.struct(*order).alias("_stored"), (F.col("record_source") == RECORD_SOURCE).alias("_scheduled"))
+    found = hub_rows(batch, spec) if isinstance(spec, HubSpec) else link_rows(batch, spec)
+    known = known_rows(batch, stored, spec).select(spec.pk, F.struct(*order).alias("_stored"), (F.col("record_source") == RECORD_SOURCE).alias("_scheduled"))
     better = F.col("_stored").isNull() | ~F.col("_scheduled") & (F.struct(*order) < F.col("_stored"))
     rows = materialize(found.join(known, spec.pk, "left").where(better), f"{spec.name}-sightings")
     return by_load_year(rows.select(*spec.columns)), rows.where("_stored is not null").select(spec.pk)
