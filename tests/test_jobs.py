@@ -33,6 +33,8 @@ CHECKED = {
     "stream_late_payments": (streams.stream_late_payments, streams.STREAM_LATE_PAYMENTS_SQL),
     "stream_hub_user": (streams.stream_hub_user, streams.STREAM_HUB_USER_SQL),
     "latest_satellite_versions": (history.latest_satellite_versions, history.LATEST_SATELLITE_VERSIONS_SQL),
+    "missed_billing_months": (profiling.missed_billing_months, profiling.MISSED_BILLING_MONTHS_SQL),
+    "account_payer_history": (profiling.account_payer_history, profiling.ACCOUNT_PAYER_HISTORY_SQL),
     "orphan_payments": (profiling.orphan_payments, profiling.ORPHAN_PAYMENTS_SQL),
     "late_rows_by_year": (profiling.late_rows_by_year, profiling.LATE_ROWS_BY_YEAR_SQL),
     "monthly_billing_totals": (profiling.monthly_billing_totals, profiling.MONTHLY_BILLING_TOTALS_SQL),
@@ -75,7 +77,7 @@ def test_job_matches_its_sql_on_small_tables(spark, small, name):
     assert _norm(job(spark, small).collect()) == _norm(_expected(small, sql))
 
 
-@pytest.mark.parametrize("name", ["hash_keys", "sat_pay_changes", "validate_staging_payments", "late_rows_by_year", "payer_phone_at_payment", "stream_report_delta"])
+@pytest.mark.parametrize("name", ["hash_keys", "sat_pay_changes", "validate_staging_payments", "late_rows_by_year", "payer_phone_at_payment", "stream_report_delta", "missed_billing_months", "account_payer_history"])
 def test_job_matches_its_sql_on_odd_tables(spark, odd, name):
     job, sql = CHECKED[name]
     assert _norm(job(spark, odd).collect()) == _norm(_expected(odd, sql))

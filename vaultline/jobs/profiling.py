@@ -224,9 +224,53 @@ GROUP BY 1 HAVING count(DISTINCT user_id) >= 2
 """
 
 
-def canonical_form(value: str | None) -> str | None:
-    """Composed Unicode form, trimmed of spaces, lower-cased with full case rules."""
-    return None if value is None else unicodedata.normalize("NFC", value).strip(" ").lower()
+def missed_billing_months(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Runs of months for which nobody paid, between two paid months of an account."""
+    paid = common.loaded_payments(spark, base_dir).where((F.col("sum") > 0) & valid_billing_period("billing_period"))
+    month = F.concat(billing_month_text("billing_period"), F.lit("-01")).cast("date").alias("month")
+    paid = paid.select(text_key("account").alias("account_key"), month).where("account_key is not null").distinct()
+    following = F.lead("month").over(Window.partitionBy("account_key").orderBy("month"))
+    return paid.withColumn("following", following).where("following > add_months(month, 1)").selectExpr(
+        "account_key",
+        "add_months(month, 1) as first_month",
+        "add_months(following, -1) as last_month",
+        "cast(months_between(following, month) as int) - 1 as months",
+    )
+
+
+MISSED_BILLING_MONTHS_SQL = f"""
+WITH paid AS (
+  SELECT DISTINCT NULLIF(trim(account, ' '), '') AS account_key,
+         make_date({period_year('billing_period')}, CAST(split_part(trim(billing_period, ' '), '-', 2) AS INTEGER), 1) AS month
+  FROM stg_payment
+  WHERE {LOADED} AND "sum" > 0 AND coalesce({valid_period('billing_period')}, false) AND NULLIF(trim(account, ' '), '') IS NOT NULL)
+SELECT account_key, CAST(month + INTERVAL 1 MONTH AS DATE) AS first_month, CAST(following - INTERVAL 1 MONTH AS DATE) AS last_month,
+       CAST(date_diff('month', month, following) - 1 AS INTEGER) AS months
+FROM (SELECT *, lead(month) OVER (PARTITION BY account_key ORDER BY month) AS following FROM paid) p
+WHERE date_diff('month', month, following) > 1
+"""
+
+
+def account_payer_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Who paid into each account from when to when: one row for each unbroken run of one customer."""
+    paid = common.loaded_payments(spark, base_dir).where("user_id is not null")
+    paid = paid.select(text_key("account").alias("account_key"), "pay_date", "user_id").where("account_key is not null").distinct()
+    in_order = Window.partitionBy("account_key").orderBy("pay_date", "user_id")
+    starts = paid.withColumn("before", F.lag("user_id").over(in_order)).where("before is null or before <> user_id")
+    return starts.select("account_key", "user_id", F.col("pay_date").alias("valid_from"), F.lead("pay_date").over(in_order).alias("valid_to"))
+
+
+ACCOUNT_PAYER_HISTORY_SQL = f"""
+WITH paid AS (
+  SELECT DISTINCT NULLIF(trim(account, ' '), '') AS account_key, pay_date, user_id FROM stg_payment
+  WHERE {LOADED} AND user_id IS NOT NULL AND NULLIF(trim(account, ' '), '') IS NOT NULL),
+starts AS (
+  SELECT * FROM paid
+  QUALIFY lag(user_id) OVER (PARTITION BY account_key ORDER BY pay_date, user_id) IS DISTINCT FROM user_id)
+SELECT account_key, user_id, pay_date AS valid_from,
+       lead(pay_date) OVER (PARTITION BY account_key ORDER BY pay_date, user_id) AS valid_to
+FROM starts
+"""
 
 
 def district_name_variants(spark: SparkSession, base_dir: str) -> DataFrame:
