@@ -3,9 +3,13 @@
 A line's deletion neighbourhood is what remains of it around each gap, where a
 gap replaces one word or none.  Two lines differ by at most one word exactly
 if they share a remainder with the gap at the same place.  All lines that share
-one are alike, so each needs comparing with the earliest of them only.  In short
+one are alike, so of those still undecided only the earliest can stay.  In short
 lines a word is much, so their characters take the place of words.
 
+A line stays if no earlier line that stays is near it.  This is decided in
+rounds: lines without an earlier undecided one near them stay, and what is near
+those goes.
+
 Everything here is built from DataFrame functions.
 """
 
@@ -16,7 +20,7 @@ from pyspark.sql import functions as F
 
 from vaultline.sources.storage import materialize
 
-#: Lines of fewer words may differ by one character in place of one word.
+#: Two lines may differ by one word if the longer has this many, and else by one character.
 LEAST_WORDS = 10
 #: Short lines of fewer characters are removed only where all words are equal.
 LEAST_CHARACTERS = 20
@@ -42,15 +46,25 @@ def all_lines(docs: DataFrame) -> DataFrame:
     return lines.where(F.length(F.trim("line")) > 0)
 
 
-def half_keys(words: str, end: bool) -> Column:
+def half_keys(words: str, end: bool, lost: tuple[int, ...] = (0, 1)) -> Column:
     """Hashes of the first or last half, for the line's own number of words or characters and for one less.
 
     Of two lines that differ by one, one half of the shorter is whole in both.
     """
     size = F.size(words)
-    halves = [(shorter, F.floor(shorter / 2).cast("int")) for shorter in (size, size - 1)]
+    halves = [(size - less, F.floor((size - less) / 2).cast("int")) for less in lost]
     keys = [F.xxhash64(F.lit(end), n, F.slice(words, size - half + 1 if end else F.lit(1), half)) for n, half in halves]
-    return F.when(size > 0, F.array(*keys))
+    return F.when(size > 0, F.array(*keys)).otherwise(F.array().cast("array<long>"))
+
+
+def at_border(words: str) -> Column:
+    """Whether a line is compared by characters, but by words with lines that have one more."""
+    return F.size(words) == LEAST_WORDS - 1
+
+
+def all_half_keys(end: bool) -> Column:
+    by_word = F.when(at_border("words"), half_keys("words", end, (0,))).otherwise(F.array().cast("array<long>"))
+    return F.concat(half_keys("units", end), by_word)
 
 
 def sharing_halves(places: DataFrame) -> DataFrame:
@@ -71,6 +85,8 @@ def remainders(lines: DataFrame) -> DataFrame:
     a gap costs two subtractions however long the line is.  If only one half of
     a line is shared, gaps lie outside it.
     """
+    by_unit = lines.select("id", "start", "end", units_of("words").alias("words"), F.lit(1).alias("most")).where(F.size("words") > 0)
+    lines = by_unit.union(lines.where(at_border("words")).select("id", "start", "end", "words", F.lit(0)))
     pairs = F.expr("zip_with(concat(array(''), words), concat(words, array('')), (a, b) -> xxhash64(a, b))")
     # Sums of 32-bit halves don't overflow.
     sums = (
@@ -82,8 +98,8 @@ def remainders(lines: DataFrame) -> DataFrame:
         .withColumn("last", F.expr("if(start, size(words), size(words) - (size(words) - 1) div 2)").cast("int"))
     )
     gaps = [
-        f"""transform(sequence(first, least(last, size(words) - {lost})), gap ->
-            xxhash64(gap, size(words) - {lost}, {", ".join(f"{x}_sum - {x}[gap]" + f" - {x}[gap + 1]" * lost for x in ("low", "high"))}))"""
+        f"""if(most < {lost}, array(), transform(sequence(first, least(last, size(words) - {lost})), gap ->
+            xxhash64(gap, size(words) - {lost}, {", ".join(f"{x}_sum - {x}[gap]" + f" - {x}[gap + 1]" * lost for x in ("low", "high"))})))"""
         for lost in (0, 1)
     ]
     return sums.select("id", F.explode(F.expr(f"concat({', '.join(gaps)})")).alias("remainder"))
@@ -96,29 +112,50 @@ def one_word_apart(a: str, b: str) -> Column:
     return F.expr(f"abs(size({a}) - size({b})) <= 1 and {rest.format(a, same, b)} = {rest.format(b, same, a)}")
 
 
+def near(a: str, b: str) -> Column:
+    """Whether two arrays of words are lines that count as near copies."""
+    by_word = F.greatest(F.size(a), F.size(b)) >= LEAST_WORDS
+    return F.when(by_word, one_word_apart(a, b)).otherwise(one_word_apart(f"{a}_units", f"{b}_units"))
+
+
 def near_lines(lines: DataFrame) -> DataFrame:
-    """For each line with an earlier one at most one word away: the places of both, as first and near.
+    """For each line that goes because a line that stays is near it: the places of both, as first and near.
 
     ``lines`` has distinct lines by their first place (doc_id, line_no), their
-    words (characters of short ones), and ids that grow with the place.
+    words, and ids that grow with the place.
     """
     gaps = remainders(lines)
-    earliest = gaps.groupBy("remainder").agg(F.min("id").alias("kept"), F.max("id").alias("last")).where("kept < last")
-    pairs = gaps.join(earliest.select("remainder", "kept"), "remainder").where("kept < id").select("id", "kept").distinct()
+    shared = gaps.groupBy("remainder").agg(F.min("id").alias("least"), F.max("id").alias("most")).where("least < most")
+    undecided = materialize(gaps.join(shared.select("remainder"), "remainder").select("id", "remainder"), "undecided-lines")
+    words = lines.select("id", "words", units_of("words").alias("words_units"))
+    kept_words = words.toDF("kept", "kept_words", "kept_words_units")
+    lost = None
+    while not undecided.isEmpty():
+        earliest = undecided.groupBy("remainder").agg(F.min("id").alias("kept"))
+        pairs = materialize(undecided.join(earliest, "remainder").select("id", "kept").distinct(), "line-pairs")
+        stay = pairs.groupBy("id").agg(F.min("kept").alias("least")).where("least = id").select(F.col("id").alias("kept"))
+        # The hashes only proposed these pairs.
+        proposed = pairs.where("kept < id").join(stay, "kept").join(words, "id").join(kept_words, "kept")
+        gone = materialize(proposed.where(near("words", "kept_words")).groupBy("id").agg(F.min("kept").alias("kept")), "lost-lines")
+        lost = gone if lost is None else lost.union(gone)
+        decided = gone.select("id").union(stay)
+        undecided = materialize(undecided.join(decided, "id", "left_anti"), "undecided-lines")
     place = F.struct("doc_id", "line_no")
-    pairs = pairs.join(lines.select("id", "words", place.alias("first")), "id")
-    pairs = pairs.join(lines.select(F.col("id").alias("kept"), F.col("words").alias("kept_words"), place.alias("near")), "kept")
-    # The hashes only proposed these pairs.
-    return pairs.where(one_word_apart("words", "kept_words")).groupBy("first").agg(F.min("near").alias("near"))
+    places = lines.select("id", place.alias("first"))
+    if lost is None:
+        return places.select("first", F.col("first").alias("near")).limit(0)
+    return lost.join(places, "id").join(lines.select(F.col("id").alias("kept"), place.alias("near")), "kept").select("first", "near")
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
-    """Every line that repeats an earlier one: doc_id, line_no, kept_doc_id, kept_line_no, exact.
+    """Every line that repeats an earlier one that stays: doc_id, line_no, kept_doc_id, kept_line_no, exact.
 
     Lines are compared by their words, in lower case, which white space of ASCII separates.
-    Lines of at least LEAST_WORDS words also repeat one that differs in a
-    single word, and shorter ones of at least LEAST_CHARACTERS characters one
-    that differs in a single character.  Earlier means a smaller doc_id, then a smaller line_no (from 0).
+    Two lines are also near copies if they differ in a single word and the
+    longer has at least LEAST_WORDS words, or if both are shorter, have at
+    least LEAST_CHARACTERS characters and differ in a single one.  A line
+    goes exactly if an earlier one that stays is near it.  Earlier means a
+    smaller doc_id, then a smaller line_no (from 0).
 
     ``docs`` needs doc_id and text; other columns are ignored.  Null, empty
     and blank lines never repeat anything.  Rows with the same doc_id count as
@@ -128,7 +165,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     split = lines.select("doc_id", "line_no", words_of("line").alias("words"))
     # 128 bits stand for the words of a line.
     keys = [F.xxhash64("words").alias("key"), F.xxhash64(F.lit(1), "words").alias("more")]
-    halves = [half_keys("units", False).alias("starts"), half_keys("units", True).alias("ends")]
+    halves = [all_half_keys(False).alias("starts"), all_half_keys(True).alias("ends")]
     places = materialize(split.withColumn("units", units_of("words")).select("doc_id", "line_no", *keys, *halves), "lines")
     first = materialize(places.groupBy("key", "more").agg(F.min(F.struct("doc_id", "line_no")).alias("first")), "first-lines")
 
@@ -137,7 +174,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     numbered = candidates.select(
         "doc_id", "line_no", "start", "end", words_of("line").alias("words"), F.monotonically_increasing_id().alias("id")
     )
-    near = near_lines(materialize(numbered.withColumn("words", units_of("words")), "near-lines"))
+    near = near_lines(materialize(numbered, "near-lines"))
 
     repeats = places.select("doc_id", "line_no", "key", "more").join(first.join(near, "first", "left"), ["key", "more"])
     return (
