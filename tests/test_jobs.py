@@ -5,7 +5,7 @@ import decimal
 import duckdb
 import pytest
 
-from vaultline.jobs import history, mart, profiling, staging, streams, vault
+from vaultline.jobs import history, mart, outcomes, profiling, staging, streams, vault
 
 TABLES = ["stg_payment", "stg_payment_late", "mdm_user"]
 
@@ -33,6 +33,7 @@ CHECKED = {
     "stream_late_payments": (streams.stream_late_payments, streams.STREAM_LATE_PAYMENTS_SQL),
     "stream_hub_user": (streams.stream_hub_user, streams.STREAM_HUB_USER_SQL),
     "latest_satellite_versions": (history.latest_satellite_versions, history.LATEST_SATELLITE_VERSIONS_SQL),
+    "payer_groups": (profiling.payer_groups, profiling.PAYER_GROUPS_SQL),
     "missed_billing_months": (profiling.missed_billing_months, profiling.MISSED_BILLING_MONTHS_SQL),
     "account_payer_history": (profiling.account_payer_history, profiling.ACCOUNT_PAYER_HISTORY_SQL),
     "orphan_payments": (profiling.orphan_payments, profiling.ORPHAN_PAYMENTS_SQL),
@@ -49,6 +50,8 @@ MART = {
     "payment_report": (mart.payment_report, mart.PAYMENT_REPORT_SQL),
     "build_payment_mart": (mart.build_payment_mart, mart.BUILD_PAYMENT_MART_SQL),
     "report_rollup": (mart.report_rollup, mart.REPORT_ROLLUP_SQL),
+    "staging_to_report_bridge": (outcomes.staging_to_report_bridge, outcomes.STAGING_TO_REPORT_BRIDGE_SQL),
+    "repair_quarantined_payments": (outcomes.repair_quarantined_payments, outcomes.REPAIR_QUARANTINED_PAYMENTS_SQL),
     "payment_report_by_run": (mart.payment_report_by_run, mart.PAYMENT_REPORT_BY_RUN_SQL),
 }
 
@@ -77,7 +80,7 @@ def test_job_matches_its_sql_on_small_tables(spark, small, name):
     assert _norm(job(spark, small).collect()) == _norm(_expected(small, sql))
 
 
-@pytest.mark.parametrize("name", ["hash_keys", "sat_pay_changes", "validate_staging_payments", "late_rows_by_year", "payer_phone_at_payment", "stream_report_delta", "missed_billing_months", "account_payer_history"])
+@pytest.mark.parametrize("name", ["hash_keys", "sat_pay_changes", "validate_staging_payments", "late_rows_by_year", "payer_phone_at_payment", "stream_report_delta", "missed_billing_months", "account_payer_history", "payer_groups"])
 def test_job_matches_its_sql_on_odd_tables(spark, odd, name):
     job, sql = CHECKED[name]
     assert _norm(job(spark, odd).collect()) == _norm(_expected(odd, sql))

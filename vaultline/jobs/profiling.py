@@ -18,6 +18,8 @@ from vaultline.functions.keys import billing_month_text, billing_year, text_key,
 from vaultline.jobs import common
 from vaultline.jobs.sqlparts import LOADED, period_year, valid_period
 from vaultline.operators import mart
+from vaultline.operators.components import components
+from vaultline.sources.storage import materialize
 from vaultline.sources.tables import PAYMENT_COLUMNS
 
 PAYMENT_SELECT = ", ".join(f'"{c}"' if c == "sum" else c for c in PAYMENT_COLUMNS)
@@ -224,6 +226,36 @@ GROUP BY 1 HAVING count(DISTINCT user_id) >= 2
 """
 
 
+def payer_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Customers tied together by shared accounts, directly or through others, as households and payment rings are.
+
+    Each account ties its customers to the smallest one, so an account with very many customers stays cheap.
+    """
+    paid = common.loaded_payments(spark, base_dir).where("user_id is not null")
+    paid = paid.select("user_id", text_key("account").alias("account_key")).where("account_key is not null").distinct()
+    paid = materialize(paid, "account-payers")
+    first = paid.groupBy("account_key").agg(F.min("user_id").alias("first"))
+    groups = materialize(components(paid.join(first, "account_key").where("user_id <> first").selectExpr("user_id as a", "first as b")), "groups")
+    # All customers of an account are in one group, so its first one tells which.
+    accounts = first.join(groups, F.col("first") == F.col("id")).groupBy("component").agg(F.count("*").alias("accounts"))
+    sizes = groups.groupBy("component").agg(F.count("*").alias("members")).join(accounts, "component")
+    return groups.join(sizes, "component").select(F.col("id").alias("user_id"), F.col("component").alias("group_id"), "members", "accounts")
+
+
+PAYER_GROUPS_SQL = f"""
+WITH RECURSIVE paid AS (
+  SELECT DISTINCT user_id, NULLIF(trim(account, ' '), '') AS account_key FROM stg_payment
+  WHERE {LOADED} AND user_id IS NOT NULL AND NULLIF(trim(account, ' '), '') IS NOT NULL),
+ties AS (SELECT DISTINCT a.user_id AS a, b.user_id AS b FROM paid a JOIN paid b USING (account_key) WHERE a.user_id <> b.user_id),
+reached AS (
+  SELECT a AS user_id, a AS other FROM ties
+  UNION SELECT reached.user_id, ties.b FROM reached JOIN ties ON reached.other = ties.a),
+grouped AS (SELECT user_id, min(other) AS group_id, count(*) AS members FROM reached GROUP BY user_id)
+SELECT user_id, group_id, members, accounts
+FROM grouped JOIN (SELECT group_id, count(DISTINCT account_key) AS accounts FROM grouped JOIN paid USING (user_id) GROUP BY group_id) s USING (group_id)
+"""
+
+
 def missed_billing_months(spark: SparkSession, base_dir: str) -> DataFrame:
     """Runs of months for which nobody paid, between two paid months of an account."""
     paid = common.loaded_payments(spark, base_dir).where((F.col("sum") > 0) & valid_billing_period("billing_period"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,8 @@ from vaultline.operators.periods import select_period, select_years
 from vaultline.operators.staging import hash_payment_batch
 from vaultline.operators.vault import HubSpec, LinkSpec, hub_delta, hub_rows, link_delta, link_rows
 from vaultline.plans import model
-from vaultline.plans.master_data import MasterDataStore
+from vaultline.plans.erasure import erase_customers, inactive_customers
+from vaultline.plans.master_data import DELIVERED, STAMPED, MasterDataStore
 from vaultline.plans.payment_vault import PaymentWarehouse, by_load_year, counts_frame, difference
 from vaultline.sources.storage import Warehouse, materialize
 from vaultline.sources.tables import PAYMENT_COLUMNS
@@ -236,6 +238,22 @@ def backfill_matches_yearly(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, schema)
 
 
+def erase_inactive_customers(spark: SparkSession, base_dir: str, since: dt.date = dt.date(2016, 1, 1)) -> DataFrame:
+    """Erase customers whose last payment is older than ``since`` from the whole warehouse; rows per table before and after."""
+    pw = PaymentWarehouse(spark, common.work_root(spark, "erasure"))
+    pw.backfill(common.staging(spark, base_dir), *ALL_YEARS)
+    master = MasterDataStore(spark, pw.root)
+    master.load_years(common.master(spark, base_dir), *common.MASTER_YEARS)
+
+    def counts(name: str) -> DataFrame:
+        customers = {table.name: master.tables.read(table).count() for table in (DELIVERED, STAMPED)}
+        return counts_frame(spark, pw.counts() | customers).withColumnRenamed("rows", name)
+
+    before = counts("rows_before")
+    erase_customers(pw, inactive_customers(pw, since))
+    return before.join(counts("rows_after"), "table_name")
+
+
 def load_master_data_year(spark: SparkSession, base_dir: str) -> DataFrame:
     """Yearly master-data runs 2010 to 2020; the stamped store afterwards."""
     store = MasterDataStore(spark, common.work_root(spark, "master-data"))

@@ -92,23 +92,25 @@ def payments_with_period(
     )
 
 
-def payment_facts(batch: DataFrame, link: LinkSpec, satellite: SatelliteSpec) -> DataFrame:
+def payment_facts(batch: DataFrame, link: LinkSpec, satellite: SatelliteSpec, carry: tuple[str, ...] = ()) -> DataFrame:
     """Each payment of a hashed batch with its first payer, NULL if none is known, and its newest amount.
 
     One aggregate per payment finds what its link and the newest row of its
-    satellite hold, so payments are shuffled once, combined map-side.
+    satellite hold, so payments are shuffled once, combined map-side.  ``carry``
+    names further parts of the payment's key to keep.
     """
     payer = F.when(link.qualifies(), F.struct("load_date", "user_pk", "user_key"))
     newest = F.struct("load_date", "effective_from", satellite.hashdiff, "sum")
     # The billing period is part of the payment's key, so it doesn't split its rows.
-    grouped = batch.filter(satellite.qualifies()).groupBy(satellite.key, "billing_period_key")
+    grouped = batch.filter(satellite.qualifies()).groupBy(satellite.key, "billing_period_key", *carry)
     return grouped.agg(F.min(payer).alias("payer"), F.max(newest).alias("newest"))
 
 
-def current_payments(batch: DataFrame, link: LinkSpec, satellite: SatelliteSpec) -> DataFrame:
+def current_payments(batch: DataFrame, link: LinkSpec, satellite: SatelliteSpec, carry: tuple[str, ...] = ()) -> DataFrame:
     """The facts of each payment as columns: payer, billing period, payment date and current amount."""
-    facts = payment_facts(batch, link, satellite)
-    return facts.select(satellite.key, "payer.user_pk", "payer.user_key", "billing_period_key", F.col("newest.effective_from").alias("pay_date"), "newest.sum")
+    facts = payment_facts(batch, link, satellite, carry)
+    pay_date = F.col("newest.effective_from").alias("pay_date")
+    return facts.select(satellite.key, "payer.user_pk", "payer.user_key", "billing_period_key", pay_date, "newest.sum", *carry)
 
 
 def segments(master: DataFrame) -> DataFrame:
@@ -117,15 +119,20 @@ def segments(master: DataFrame) -> DataFrame:
     return master.select("user_pk", "legal_type", "district", "billing_mode", year, "is_vip")
 
 
-def unreported(payments: DataFrame, master: DataFrame) -> DataFrame:
-    """Payments that the report leaves out, with the first reason that applies."""
+def with_reason(payments: DataFrame, master: DataFrame) -> DataFrame:
+    """Payments with the first reason for which the report leaves them out, NULL for those it has."""
     known = master.select("user_pk", F.lit(True).alias("_known"))
     reason = (
         F.when(F.col("user_pk").isNull(), "no_customer")
         .when(F.col("_known").isNull(), "no_master_data")
         .when(~valid_billing_period("billing_period_key"), "bad_billing_period")
     )
-    return payments.join(known, "user_pk", "left").withColumn("reason", reason).where("reason is not null").drop("_known")
+    return payments.join(known, "user_pk", "left").withColumn("reason", reason).drop("_known")
+
+
+def unreported(payments: DataFrame, master: DataFrame) -> DataFrame:
+    """Payments that the report leaves out, with the first reason that applies."""
+    return with_reason(payments, master).where("reason is not null")
 
 
 def split_valid_periods(payments: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -95,10 +95,20 @@ class RunTables:
 
     def compacted(self, table: Table, combine: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> Run:
         """A run, yet to be committed, that rewrites a table, so that reading it needs no corrections."""
-        rows, run = self.read(table), self.begin()
-        run.replace(table, combine(rows), [row[0] for row in rows.select(table.year).distinct().collect()])
+        run = self.begin()
+        run.rewrite(table, combine(self.read(table)))
         return run
 
+    def outdated(self, table: Table) -> list[str]:
+        """Folders of a table whose rows no longer count; some may not exist.
+
+        Nothing here deletes them.  An operator can, once no reader has an older state open.
+        """
+        own = [e for e in self.entries() if e.table_name == table.name]
+        newest = {e.year: e.run for e in sorted(own) if e.event == REPLACED}
+        runs = sorted({e.run for e in own})
+        return [f"{self.files.path(table.name)}/run={run}/{table.year}={year}" for year, last in newest.items() for run in runs if run < last]
+
 
 @dataclass
 class Run:
@@ -126,6 +136,11 @@ class Run:
             self._write(table.name, rows, table.year)
         self.entries += [self.entry(REPLACED, table.name, int(year)) for year in years]
 
+    def rewrite(self, table: Table, rows: DataFrame) -> None:
+        """Make the whole table hold exactly ``rows``."""
+        years = self.tables.read(table).select(table.year).distinct().collect()
+        self.replace(table, rows, [row[0] for row in years])
+
     def correct(self, table: Table, rows: DataFrame, keys: DataFrame, from_year: int = 0) -> None:
         """Put ``rows`` in place of what ``keys``, a column of keys, had from ``from_year`` on."""
         self._write(table.name, rows, table.year)
