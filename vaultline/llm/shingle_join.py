@@ -16,7 +16,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vaultline.llm.shingles import KeyFilter, components, linked, shingles, word_hashes
+from vaultline.llm.shingles import KeyFilter, linked, shingles, word_hashes
+from vaultline.operators.components import components
 from vaultline.sources.storage import materialize
 
 #: Counters of how often n-grams occur; several n-grams share one.
