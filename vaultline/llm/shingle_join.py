@@ -111,7 +111,8 @@ def compare(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> Dat
             yield pd.DataFrame({"id": batch.doc_id, "set": [grams_of(text, width).tobytes() for text in batch.text]})
 
     found = texts.select("doc_id", "text", F.xxhash64("doc_id").alias("key")).mapInPandas(sets, "id long, set binary")
-    return linked(pairs, found, percent)
+    # Stored, both sides of the pairs read them, and no task needs a second Python process to compare what a first one makes.
+    return linked(pairs, materialize(found, "compared-sets"), percent)
 
 
 def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
