@@ -147,6 +147,28 @@ def test_equal_passages_are_found_among_many_variants(spark):
     assert {(row.kept_doc_id, row.doc_id) for row in repeats.collect()} >= {(i, 1000 + i) for i in range(300)}
 
 
+def test_near_copies_are_found_among_many_variants_of_one_form(spark):
+    """Made-up lines that fill a form of 40 words with 8 of their own; each has one near copy, and others are too different."""
+    chance, rows = random.Random(9), []
+    form = words(chance, 40)
+    for i in range(300):
+        own = [*form[:20], *words(chance, 8), *form[20:]]
+        rows += [(i, " ".join(own)), (1000 + i, " ".join([*own[:-1], "changed"]))]
+    found = passage_dedup.near_passages(passage_sets(spark, rows)).select("doc_id", "group_id").collect()
+    groups = {row.doc_id: row.group_id for row in found}
+    assert len({groups.get(1000 + i) for i in range(300)} - {None}) == 300
+
+
+def passage_sets(spark, rows):
+    """Whole lines as passages that all share their bands."""
+    sets = []
+    for doc_id, text in rows:
+        runs = passage_dedup.shingles(passage_dedup.word_lines(text)[0], passage_dedup.WIDTH)
+        own = np.unique((runs >> np.uint64(32)).astype(np.uint32)).tobytes()
+        sets.append((doc_id, 0, len(text.split()), [1, 2, 3, 4], bytearray(own)))
+    return spark.createDataFrame(sets, "doc_id long, start long, length long, bands array<long>, set binary")
+
+
 def test_near_copies_of_whole_lines_are_found(spark):
     """Made-up lines of 50 to 100 words, copied with one or two words changed."""
     chance = random.Random(11)

@@ -21,7 +21,7 @@ from itertools import chain
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -152,12 +152,36 @@ def in_parts(batches: Iterator[pd.DataFrame], rows: int = 1000) -> Iterator[pd.D
             yield batch[start : start + rows]
 
 
+def likely_pairs(sets: DataFrame) -> DataFrame:
+    """Pairs (a, b) of sets in different components, among them all that are similar enough.
+
+    With shingles ordered alike, rare ones first, two similar sets share one of
+    the first few of each.  The places of a shared one bound what follows it.
+    """
+
+    @F.pandas_udf("array<long>")
+    def shingles_of(sets: pd.Series) -> pd.Series:
+        return pd.Series([np.frombuffer(own, "u4").astype(np.int64) for own in sets], dtype=object)
+
+    grams = sets.select("id", "component", shingles_of("set").alias("grams"))
+    grams = materialize(grams.select("id", "component", F.size("grams").alias("size"), F.explode("grams").alias("gram")), "passage-shingles")
+    counted = grams.join(grams.groupBy("gram").agg(F.count("*").alias("sets")), "gram")
+    place = F.row_number().over(Window.partitionBy("id").orderBy("sets", "gram")) - 1
+    first = counted.withColumn("place", place).where(f"sets > 1 and 100 * (size - place) >= {PERCENT} * size")
+    first = materialize(first.select("gram", "id", "component", "size", "place"), "rare-shingles")
+    a, b = (first.select("gram", *[F.col(c).alias(f"{c}_{x}") for c in first.columns if c != "gram"]) for x in "ab")
+    may = f"""component_a <> component_b and id_a < id_b
+        and {100 + PERCENT} * least(size_a - place_a, size_b - place_b) >= {PERCENT} * (size_a + size_b)"""
+    return a.join(b, "gram").where(may).selectExpr("id_a as a", "id_b as b").distinct()
+
+
 def near_passages(found: DataFrame) -> DataFrame:
     """Passages that are like an earlier one, from doc_id, start, length, bands and set of those that share a band.
 
-    Equal sets are one from the start.  Each set is compared with the smallest
-    and the largest of each band and of each two bands together, so the work
-    grows with the number of sets, however many share a band.
+    Equal sets are one from the start.  Each set is first compared with the
+    smallest and the largest of each band and of each two bands together, which
+    ties most near copies.  Sets that share a band but are in different groups
+    by then are joined exactly, by their rarest shingles.
     """
     found = found.withColumn("id", F.xxhash64("set"))
     sets = materialize(found.select("id", "bands", "set").dropDuplicates(["id"]), "sets")
@@ -165,7 +189,13 @@ def near_passages(found: DataFrame) -> DataFrame:
     bands = sets.select("id", F.explode(F.concat("bands", both)).alias("band"))
     shared = bands.groupBy("band").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
     ends = bands.join(shared, "band").select("id", F.explode(F.array("first", "last")).alias("end")).where("id <> end")
-    links = linked(ends.selectExpr("least(id, end) as a", "greatest(id, end) as b").distinct(), sets, PERCENT, "u4")
+    links = materialize(linked(ends.selectExpr("least(id, end) as a", "greatest(id, end) as b").distinct(), sets, PERCENT, "u4"), "links")
+
+    # What a band still holds in different groups can be linked as well.
+    groups = bands.join(components(links), "id", "left").selectExpr("band", "id", "coalesce(component, id) as component")
+    apart = groups.groupBy("band").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most")
+    left = materialize(groups.join(apart, "band", "left_semi").select("id", "component").distinct(), "groups-apart")
+    links = links.union(linked(likely_pairs(sets.join(left, "id").select("id", "component", "set")), sets, PERCENT, "u4"))
 
     places = found.select("doc_id", "start", "length", "id").distinct().join(components(links), "id")
     kept = places.groupBy("component").agg(F.min(F.struct("doc_id", "start", "length")).alias("kept"))
