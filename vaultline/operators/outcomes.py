@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from vaultline.functions.keys import hash_key
 from vaultline.operators.mart import with_reason
 from vaultline.operators.satellites import SatelliteSpec
+from vaultline.operators.staging import packed, unpacked
 from vaultline.operators.vault import LinkSpec
 from vaultline.sources.storage import materialize
 
@@ -32,7 +33,7 @@ def payment_outcomes(batch: DataFrame, master: DataFrame, link: LinkSpec, satell
     """
     payer = F.when(link.qualifies(), F.struct("load_date", "user_pk"))
     version = ["load_date", "effective_from", satellite.hashdiff, "sum"]
-    versions = batch.where(satellite.qualifies()).groupBy(satellite.key, "billing_period_key", *version)
+    versions = packed(batch).where(satellite.qualifies()).groupBy(satellite.key, "billing_period_key", *version)
     versions = versions.agg(F.count("*").alias("rows"), F.min(payer).alias("payer"))
     payments = versions.groupBy(satellite.key, "billing_period_key").agg(
         F.min("payer").alias("payer"),
@@ -50,7 +51,7 @@ def payment_outcomes(batch: DataFrame, master: DataFrame, link: LinkSpec, satell
             'repeat', current - 1, (current - 1) * {has}, (current - 1) * {amount}) as (outcome, rows, amounts, total)"""
     ).where("rows > 0")
     spare = spare.groupBy("outcome").agg(*[F.sum(c).alias(c) for c in ("rows", "amounts", "total")])
-    counted = with_reason(tally(payments.select("user_pk", "billing_period_key", "sum"), "user_pk", "billing_period_key"), master)
+    counted = with_reason(unpacked(tally(payments.select("user_pk", "billing_period_key", "sum"), "user_pk", "billing_period_key")), master)
     counted = counted.select(F.coalesce("reason", F.lit("reported")).alias("outcome"), "rows", "amounts", "total")
     return tally(batch.where(~satellite.qualifies()), F.lit("no_key").alias("outcome")).unionByName(spare).unionByName(counted)
 
