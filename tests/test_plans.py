@@ -43,6 +43,16 @@ def test_payments_are_shuffled_once_before_they_are_summed(spark, small, capsys)
     assert ["pay_pk" in s for s in shuffles] == [True, False], shuffles
 
 
+def test_payments_are_not_sorted_before_their_shuffle(spark, small):
+    found = [
+        mart.vault_payments(spark, small),
+    ]
+    for rows in found:
+        lines = rows._jdf.queryExecution().executedPlan().toString().splitlines()
+        below = [lines[k + 1] for k, line in enumerate(lines) if "Exchange hashpartitioning" in line]
+        assert below and not any("partial_" in line or " Sort " in line for line in below), below
+
+
 def test_stored_links_are_cut_down_before_their_shuffle(spark, small, capsys):
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
