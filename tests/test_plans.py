@@ -46,6 +46,7 @@ def test_payments_are_shuffled_once_before_they_are_summed(spark, small, capsys)
 def test_payments_are_not_sorted_before_their_shuffle(spark, small):
     found = [
         mart.vault_payments(spark, small),
+        history.sat_pay_changes(spark, small),
     ]
     for rows in found:
         lines = rows._jdf.queryExecution().executedPlan().toString().splitlines()
