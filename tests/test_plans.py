@@ -4,7 +4,9 @@ import pytest
 
 from vaultline.jobs import common, history, mart, profiling, vault
 from vaultline.operators.vault import link_delta, link_rows
-from vaultline.plans.model import LINK_ACCOUNT_PAY
+from vaultline.plans.model import LINK_ACCOUNT_BILLING_PAYMENT, LINK_ACCOUNT_PAY
+from vaultline.plans.payment_vault import PaymentWarehouse
+from vaultline.sources.runs import Run
 from vaultline.sources.storage import materialize
 
 JOBS = {
@@ -44,9 +46,11 @@ def test_payments_are_shuffled_once_before_they_are_summed(spark, small, capsys)
 
 
 def test_payments_are_not_sorted_before_their_shuffle(spark, small):
+    batch = common.loaded_batch(spark, small)
     found = [
         mart.vault_payments(spark, small),
         history.sat_pay_changes(spark, small),
+        *[link_rows(batch, spec) for spec in (LINK_ACCOUNT_BILLING_PAYMENT, LINK_ACCOUNT_PAY)],
     ]
     for rows in found:
         lines = rows._jdf.queryExecution().executedPlan().toString().splitlines()
@@ -78,3 +82,16 @@ def test_stored_links_are_cut_down_before_their_shuffle(spark, small, capsys):
 
 def test_newest_version_is_limited_before_the_window(spark, small, capsys):
     assert "WindowGroupLimit" in _plan(history.current_pay_version(spark, small), capsys)
+
+
+def test_hashed_payments_are_not_sorted_by_year_to_be_written(spark, small, monkeypatch):
+    split = []
+    write = Run._write
+    monkeypatch.setattr(Run, "_write", lambda run, name, *rest: (split.append(name), write(run, name, *rest)))
+    pw = PaymentWarehouse(spark, common.work_root(spark, "unsorted"))
+    run = pw.store.begin([2015, 2016, 2031])
+    pw.write_stores(run, common.staging(spark, small))
+    run.commit()
+    assert split == ["ods_payment"]
+    rows = [{r.period_year: r["count"] for r in pw.read(t).groupBy("period_year").count().collect()} for t in ("ods_payment", "ods_payment_hashed")]
+    assert rows[0] == rows[1] and set(rows[0]) == {2015, 2016}
