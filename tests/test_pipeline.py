@@ -56,3 +56,16 @@ def test_original_rule_replay_matches_brute_force(spark, small):
     rows = [tuple(r) for r in common.loaded_batch(spark, small).select(*SAT_USER.columns).collect()]
     expected = _brute_force_original_rule(rows, range(2013, 2021))
     assert _rows(history.sat_user_delta_literal(spark, small)) == expected
+
+
+def test_yearly_runs_of_the_original_rule_compare_only_payments_that_change(spark, small, monkeypatch):
+    compared = []
+    delta = history.satellite_delta
+    monkeypatch.setattr(history, "satellite_delta", lambda source, *rest, **how: (compared.append(source.count()), delta(source, *rest, **how))[1])
+    columns = ["payment_pk", "payment_hashdif", "sum", "effective_from", "load_date", "pay_date", "record_source"]
+    rows = [tuple(r) for r in common.loaded_batch(spark, small).select(*columns).collect()]
+    assert _rows(history.sat_payment_delta_literal(spark, small).select(*columns)) == _brute_force_original_rule(rows, range(2013, 2021))
+    states = {}
+    for row in rows:
+        states.setdefault(row[0], set()).add((row[1], row[4]))
+    assert set(compared) == {sum(row[0] is None or len(states[row[0]]) > 1 for row in rows)} and compared[0] < len(rows) / 2
