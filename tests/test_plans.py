@@ -95,3 +95,10 @@ def test_hashed_payments_are_not_sorted_by_year_to_be_written(spark, small, monk
     assert split == ["ods_payment"]
     rows = [{r.period_year: r["count"] for r in pw.read(t).groupBy("period_year").count().collect()} for t in ("ods_payment", "ods_payment_hashed")]
     assert rows[0] == rows[1] and set(rows[0]) == {2015, 2016}
+
+
+def test_payments_are_shuffled_without_hashes_that_follow_from_their_columns(spark, small, capsys):
+    plan = _plan(mart.vault_payments(spark, small), capsys)
+    lines = plan.splitlines()
+    [moved] = [lines[k - 1] for k, line in enumerate(lines) if line.startswith("Arguments: hashpartitioning(pay_pk")]
+    assert "pay_pk" in moved and "hashdif" not in moved and "user_pk" not in moved and "_newest" not in moved, moved
