@@ -5,7 +5,7 @@ import pytest
 from vaultline.jobs import common, history, mart, profiling, vault
 from vaultline.operators.vault import link_delta, link_rows
 from vaultline.plans.model import LINK_ACCOUNT_BILLING_PAYMENT, LINK_ACCOUNT_PAY
-from vaultline.plans.payment_vault import PaymentWarehouse
+from vaultline.plans.payment_vault import PaymentWarehouse, difference
 from vaultline.sources.runs import Run
 from vaultline.sources.storage import materialize
 
@@ -102,3 +102,11 @@ def test_payments_are_shuffled_without_hashes_that_follow_from_their_columns(spa
     lines = plan.splitlines()
     [moved] = [lines[k - 1] for k, line in enumerate(lines) if line.startswith("Arguments: hashpartitioning(pay_pk")]
     assert "pay_pk" in moved and "hashdif" not in moved and "user_pk" not in moved and "_newest" not in moved, moved
+
+
+def test_tables_are_compared_by_fingerprints_of_their_rows(spark, small, capsys):
+    batch = common.loaded_batch(spark, small)
+    plan = _plan(difference(batch, batch.where("pay_date >= '2016-01-01'")), capsys)
+    lines = plan.splitlines()
+    [moved] = [lines[k - 1] for k, line in enumerate(lines) if line.startswith("Arguments: hashpartitioning")]
+    assert moved.startswith("Input [3]") and "_row" in moved, moved
