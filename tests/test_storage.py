@@ -33,8 +33,8 @@ def test_history_shuffles_its_rows_once(spark, small, capsys):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     shuffles = [line for line in capsys.readouterr().out.splitlines() if line.startswith("Arguments: hashpartitioning")]
-    # Rows, their moments, these by key, and the few repeats; rows meet the repeats where they were grouped.
-    assert len(shuffles) == 4, shuffles
+    # All rows of a payment are put in order where the first shuffle brings them.
+    assert len(shuffles) == 1, shuffles
 
 
 def test_changes_without_a_date_follow_one_another(spark):
