@@ -110,3 +110,10 @@ def test_tables_are_compared_by_fingerprints_of_their_rows(spark, small, capsys)
     lines = plan.splitlines()
     [moved] = [lines[k - 1] for k, line in enumerate(lines) if line.startswith("Arguments: hashpartitioning")]
     assert moved.startswith("Input [3]") and "_row" in moved, moved
+
+
+def test_payments_of_every_version_are_shuffled_once_for_their_link_and_once_for_their_history(spark, small, capsys):
+    plan = _plan(mart.vault_payments(spark, small, every_version=True), capsys)
+    lines = plan.splitlines()
+    moved = [lines[k - 1] for k, line in enumerate(lines) if line.startswith("Arguments: hashpartitioning(pay_pk")]
+    assert len(moved) == 2 and not any("hashdif" in columns or "user_pk" in columns for columns in moved), moved
