@@ -19,7 +19,7 @@ from vaultline.plans import model
 from vaultline.plans.erasure import erase_customers, inactive_customers
 from vaultline.plans.master_data import DELIVERED, STAMPED, MasterDataStore
 from vaultline.plans.payment_vault import PaymentWarehouse, by_load_year, counts_frame, difference
-from vaultline.sources.storage import Warehouse, materialize
+from vaultline.sources.storage import Warehouse
 from vaultline.sources.tables import PAYMENT_COLUMNS
 
 ALL_YEARS = common.PAYMENT_YEARS
@@ -81,13 +81,8 @@ def hub_account_delta(spark: SparkSession, base_dir: str, year: int = 2017) -> D
 def vault_row_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows and distinct keys of each hub and link after loading every payment year."""
     specs = (*model.HUBS, *model.LINKS)
-    needed = {"load_date", "record_source"}
-    for spec in specs:
-        needed |= set(spec.columns) | set(getattr(spec, "required", ())) | set(getattr(spec, "any_of", ()))
-        needed |= {spec.key} if isinstance(spec, HubSpec) else set()
-    batch = common.loaded_batch(spark, base_dir)
-    # Six tables read the same hashed batch: hash it once.
-    batch = materialize(packed(batch.select(*[c for c in batch.columns if c in needed])), "row-count-batch")
+    # Six tables read the batch; hashing their keys from the payments costs less than storing all hashes.
+    batch = packed(common.loaded_batch(spark, base_dir))
     parts = []
     for spec in specs:
         rows = hub_rows(batch, spec) if isinstance(spec, HubSpec) else link_rows(batch, spec)
