@@ -3,8 +3,9 @@
 import pytest
 
 from vaultline.jobs import common, history, mart, profiling, vault
+from vaultline.operators import outcomes
 from vaultline.operators.vault import link_delta, link_rows
-from vaultline.plans.model import LINK_ACCOUNT_BILLING_PAYMENT, LINK_ACCOUNT_PAY
+from vaultline.plans.model import LINK_ACCOUNT_BILLING_PAYMENT, LINK_ACCOUNT_PAY, SAT_PAY
 from vaultline.plans.payment_vault import PaymentWarehouse, difference
 from vaultline.sources.runs import Run
 from vaultline.sources.storage import materialize
@@ -117,3 +118,23 @@ def test_payments_of_every_version_are_shuffled_once_for_their_link_and_once_for
     lines = plan.splitlines()
     moved = [lines[k - 1] for k, line in enumerate(lines) if line.startswith("Arguments: hashpartitioning(pay_pk")]
     assert len(moved) == 2 and not any("hashdif" in columns or "user_pk" in columns for columns in moved), moved
+
+
+def _stored_plans(monkeypatch, module):
+    """Collects the shuffles of everything that a module stores from now on."""
+    found = []
+
+    def store(rows, label):
+        plan = rows._jdf.queryExecution().executedPlan().toString().splitlines()
+        found.append([line for line in plan if "Exchange hashpartitioning" in line])
+        return materialize(rows, label)
+
+    monkeypatch.setattr(module, "materialize", store)
+    return found
+
+
+def test_outcomes_of_payments_take_one_shuffle(spark, small, monkeypatch):
+    shuffles = _stored_plans(monkeypatch, outcomes)
+    outcomes.payment_outcomes(common.loaded_batch(spark, small), mart.checked_master(spark, small), LINK_ACCOUNT_PAY, SAT_PAY)
+    [[moved]] = shuffles
+    assert "pay_pk" in moved and "hashdif" not in moved

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vaultline.functions.keys import hash_key
-from vaultline.operators.mart import with_reason
+from vaultline.operators.mart import payment_rows, with_reason
 from vaultline.operators.satellites import SatelliteSpec
 from vaultline.operators.staging import packed, unpacked
 from vaultline.operators.vault import LinkSpec
@@ -27,14 +27,13 @@ def payment_outcomes(batch: DataFrame, master: DataFrame, link: LinkSpec, satell
     """Rows, amounts and total of a hashed batch by outcome: no_key, superseded, repeat, a reason or reported.
 
     Of each payment's rows, one of the current version counts, and the report
-    has it or leaves it out for a reason.  Rows are combined by version, then by
-    payment, then by customer and billing period, each map-side first, so
-    neither a payment repeated many times nor a busy customer fills one task.
+    has it or leaves it out for a reason.  Rows are dealt out by payment once,
+    and combined there by version, then by payment.  Customers and billing
+    periods are combined map-side first, so a busy customer fills no task.
     """
-    payer = F.when(link.qualifies(), F.struct("load_date", "user_pk"))
     version = ["load_date", "effective_from", satellite.hashdiff, "sum"]
-    versions = packed(batch).where(satellite.qualifies()).groupBy(satellite.key, "billing_period_key", *version)
-    versions = versions.agg(F.count("*").alias("rows"), F.min(payer).alias("payer"))
+    versions = payment_rows(packed(batch), link, satellite).groupBy(satellite.key, "billing_period_key", *version)
+    versions = versions.agg(F.count("*").alias("rows"), F.min("payer").alias("payer"))
     payments = versions.groupBy(satellite.key, "billing_period_key").agg(
         F.min("payer").alias("payer"),
         F.max(F.struct(*version, "rows")).alias("newest"),
