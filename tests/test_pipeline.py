@@ -69,3 +69,12 @@ def test_yearly_runs_of_the_original_rule_compare_only_payments_that_change(spar
     for row in rows:
         states.setdefault(row[0], set()).add((row[1], row[4]))
     assert set(compared) == {sum(row[0] is None or len(states[row[0]]) > 1 for row in rows)} and compared[0] < len(rows) / 2
+
+
+def test_yearly_runs_of_the_original_rule_get_each_row_of_a_customer_once(spark, small, monkeypatch):
+    compared = []
+    delta = history.satellite_delta
+    monkeypatch.setattr(history, "satellite_delta", lambda source, *rest, **how: (compared.append(source.count()), delta(source, *rest, **how))[1])
+    history.sat_user_delta_literal(spark, small)
+    rows = common.loaded_batch(spark, small).select(*SAT_USER.columns)
+    assert set(compared) == {rows.distinct().count()} and compared[0] < rows.count()
