@@ -5,7 +5,7 @@ import pytest
 from vaultline.jobs import common, history, mart, profiling, vault
 from vaultline.operators import outcomes
 from vaultline.operators.vault import link_delta, link_rows
-from vaultline.plans.model import LINK_ACCOUNT_BILLING_PAYMENT, LINK_ACCOUNT_PAY, SAT_PAY
+from vaultline.plans.model import LINK_ACCOUNT_BILLING_PAYMENT, LINK_ACCOUNT_PAY, SAT_PAY, SAT_PAYMENT
 from vaultline.plans.payment_vault import PaymentWarehouse, difference
 from vaultline.sources.runs import Run
 from vaultline.sources.storage import materialize
@@ -138,3 +138,9 @@ def test_outcomes_of_payments_take_one_shuffle(spark, small, monkeypatch):
     outcomes.payment_outcomes(common.loaded_batch(spark, small), mart.checked_master(spark, small), LINK_ACCOUNT_PAY, SAT_PAY)
     [[moved]] = shuffles
     assert "pay_pk" in moved and "hashdif" not in moved
+
+
+def test_payments_that_change_are_told_apart_by_one_shuffle(spark, small, monkeypatch):
+    shuffles = _stored_plans(monkeypatch, history)
+    history.replay_payments(spark, small, SAT_PAYMENT)
+    assert len(shuffles[0]) == 1 and "payment_pk" in shuffles[0][0], shuffles[0]
